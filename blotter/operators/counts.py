@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import arrest_outcome
-from blotter.operators.dimensions import bounded_broadcast, with_offence_names
+from blotter.operators.dimensions import with_offence_names
 from blotter.operators.ordering import top_rows, with_global_position
 
 # Order of count tables: busiest first, ties by key ascending with null last.
@@ -45,7 +45,7 @@ def yearly_counts(valid: DataFrame, code: str | None = None) -> DataFrame:
 def yearly_counts_each(valid: DataFrame, offence_codes: DataFrame) -> DataFrame:
     """Per known offence code and parsed year: rows, with the offence name."""
     counts = valid.groupBy("FBICode", "Year").agg(F.count(F.lit(1)).alias("incidents"))
-    codes = bounded_broadcast(offence_codes.select(F.col("code").alias("FBICode"), "name"))
+    codes = offence_codes.select(F.col("code").alias("FBICode"), "name")
     return counts.join(codes, "FBICode").select(
         F.col("FBICode").alias("code"), "name", F.col("Year").alias("year"), "incidents"
     )

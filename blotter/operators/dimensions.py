@@ -1,8 +1,11 @@
 """Joins to small dimension tables (offence codes, place vocabulary, class ids).
 
-A dimension is broadcast only after its row count has been checked against a
-bound; above the bound the join is left to the planner (a shuffle join, which
-adaptive execution may still turn into a broadcast from runtime sizes).
+Dimension joins carry no broadcast hint. The planner broadcasts a side whose
+estimated size (for a table scan, the size of its files) is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the
+materialized size at run time, so a dimension that grows past the bound falls
+back to a shuffle join instead of flooding every executor. Names are joined
+after aggregation, so the fact side of such joins is already small.
 """
 
 from __future__ import annotations
@@ -10,20 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast if it holds at most ``max_rows`` rows."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def with_offence_names(
     df: DataFrame, offence_codes: DataFrame, code_col: str = "FBICode", name_col: str = "name"
 ) -> DataFrame:
     """Left-join the offence name for each exact code; unknown and null codes get null."""
     names = offence_codes.select(F.col("code").alias("__code"), F.col("name").alias(name_col))
-    joined = df.join(bounded_broadcast(names), F.col(code_col) == F.col("__code"), "left")
+    joined = df.join(names, F.col(code_col) == F.col("__code"), "left")
     return joined.drop("__code")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import strip_quotes
-from blotter.operators.dimensions import bounded_broadcast
 
 
 class UnknownOffenceError(ValueError):
@@ -27,7 +26,7 @@ def offence_codes_for_names(offence_codes: DataFrame, names: list[str]) -> DataF
     spark = offence_codes.sparkSession
     wanted = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "name string")
     dictionary = offence_codes.select(_name_key(F.col("name")).alias("__key"), "code")
-    matched = wanted.join(bounded_broadcast(dictionary), _name_key(F.col("name")) == F.col("__key"), "left")
+    matched = wanted.join(dictionary, _name_key(F.col("name")) == F.col("__key"), "left")
     unknown = [r["name"] for r in matched.filter(F.col("code").isNull()).select("name").collect()]
     if unknown:
         raise UnknownOffenceError(f"unknown offence names: {unknown}")
@@ -40,7 +39,7 @@ def location_encoding(reports: DataFrame, location_vocab: DataFrame) -> DataFram
     Rows are counted first, so the vocabulary join touches one row per distinct text.
     """
     counts = reports.groupBy("LocationDescription").agg(F.count(F.lit(1)).alias("rows"))
-    vocab = bounded_broadcast(location_vocab.select(F.col("location").alias("stripped"), "location_id"))
+    vocab = location_vocab.select(F.col("location").alias("stripped"), "location_id")
     stripped = counts.withColumn("stripped", strip_quotes("LocationDescription"))
     return stripped.join(vocab, "stripped", "left").select(
         "LocationDescription", "stripped", "location_id", "rows"
@@ -49,11 +48,11 @@ def location_encoding(reports: DataFrame, location_vocab: DataFrame) -> DataFram
 
 def encode_location(df: DataFrame, location_vocab: DataFrame, column: str = "LocationDescription") -> DataFrame:
     """Inner-join the vocabulary id of the quote-stripped place text; unknown places drop."""
-    vocab = bounded_broadcast(location_vocab.select(F.col("location").alias("__place"), "location_id"))
+    vocab = location_vocab.select(F.col("location").alias("__place"), "location_id")
     return df.join(vocab, strip_quotes(column) == F.col("__place"), "inner").drop("__place")
 
 
 def encode_class(df: DataFrame, offence_classes: DataFrame, column: str = "FBICode") -> DataFrame:
     """Inner-join the class id of the exact offence code; other codes drop."""
-    classes = bounded_broadcast(offence_classes.select(F.col("FBICode").alias("__code"), "class_id"))
+    classes = offence_classes.select(F.col("FBICode").alias("__code"), "class_id")
     return df.join(classes, F.col(column) == F.col("__code"), "inner").drop("__code")
