@@ -5,6 +5,10 @@ A ``row_number()`` over a window with no partition moves every row into one task
 sorts each partition, numbers rows inside their partition and adds the row count
 of all earlier partitions. The only data reaching one task is one row per
 partition (the partition sizes), whose count is bounded by the partition count.
+
+The numbered partitions are checkpointed before their sizes are counted: range
+bounds come from sampling, so two separate executions of the exchange may cut
+the data differently, and sizes must describe exactly the partitions numbered.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import cut_lineage
+
 _PART, _LOCAL, _OFFSET = "__part", "__local", "__offset"
 
 
@@ -35,6 +41,7 @@ def with_global_position(
         # Within a sorted partition the generated id counts up from (partition << 33).
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("bigint"), 33))
     )
+    ranged = cut_lineage(ranged)
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         _PART,
