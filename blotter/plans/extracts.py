@@ -37,7 +37,7 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the training file once, then read its keyed rows back.
 
     The written table cuts the lineage: the split, scaling and training steps
@@ -186,7 +186,7 @@ FROM training
 
 def exact_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows in reproducible MD5 order; exactly the first 65% train."""
-    split = T.exact_split(_training_table(spark, data_dir))
+    split = T.exact_split(training_table(spark, data_dir))
     return split.select("file_name", "line_no", "position", "side")
 
 
@@ -199,7 +199,7 @@ FROM split
 
 def first_batch(spark: SparkSession, data_dir: str, n: int = 50000) -> DataFrame:
     """The first n training rows in file order."""
-    return T.first_batch(_training_table(spark, data_dir), n)
+    return T.first_batch(training_table(spark, data_dir), n)
 
 
 FIRST_BATCH_SQL = LINES_CTE_SQL + """
@@ -209,7 +209,7 @@ SELECT * FROM training ORDER BY file_name, line_no LIMIT 50000
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with train-standardized features, label and one-hot label."""
-    split = T.exact_split(_training_table(spark, data_dir))
+    split = T.exact_split(training_table(spark, data_dir))
     return T.standardize(split)
 
 

@@ -8,6 +8,7 @@ folder, which on a cluster is a shared file system path named by
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,10 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared file system to name; its own
+        # scratch folder is as shared as it gets.
+        root = tempfile.mkdtemp(prefix="blotter-checkpoints-")
     if not root and required:
         raise RuntimeError(
             "set spark.checkpoint.dir (a folder every executor can reach) before running "
