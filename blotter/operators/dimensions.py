@@ -21,3 +21,20 @@ def with_offence_names(
     names = offence_codes.select(F.col("code").alias("__code"), F.col("name").alias(name_col))
     joined = df.join(names, F.col(code_col) == F.col("__code"), "left")
     return joined.drop("__code")
+
+
+# Largest table, in rows, that a job broadcasts after counting it.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize a table expected to be small, count it, and mark it for broadcast
+    only if it holds at most ``max_rows`` rows; otherwise leave the join to the planner.
+
+    For aggregates keyed by a vocabulary (offence codes, places), whose size the
+    planner cannot estimate before running them.
+    """
+    from blotter.session import cut_lineage
+
+    stored = cut_lineage(small)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

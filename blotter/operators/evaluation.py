@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.dimensions import checked_broadcast
 from blotter.operators.ordering import with_global_position
 
 
@@ -52,17 +53,22 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
 
 def class_report(predictions: DataFrame) -> DataFrame:
     """Per class (any label or prediction value): support, predicted, correct,
-    precision, recall, F1 (0.0 when a divisor is 0) and overall accuracy."""
-    p = predictions.select(F.col("label").alias("l"), F.col("prediction").alias("p"))
-    by_label = p.groupBy(F.col("l").alias("code")).agg(
-        F.count(F.lit(1)).alias("support"), F.count_if(F.col("l") == F.col("p")).alias("correct")
+    precision, recall, F1 (0.0 when a divisor is 0) and overall accuracy.
+
+    One pass over the rows builds the confusion counts (one row per label and
+    prediction pair); every figure is then derived from that small table.
+    """
+    conf = confusion_counts(predictions)
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(F.lit(0))
+    by_label = conf.groupBy(F.col("label").alias("code")).agg(
+        F.sum("rows").alias("support"), F.sum(hit).alias("correct")
     )
-    by_pred = p.groupBy(F.col("p").alias("code")).agg(F.count(F.lit(1)).alias("predicted"))
+    by_pred = conf.groupBy(F.col("prediction").alias("code")).agg(F.sum("rows").alias("predicted"))
     per_class = by_label.join(by_pred, "code", "full_outer").select(
         "code",
-        F.coalesce("support", F.lit(0)).alias("support"),
-        F.coalesce("predicted", F.lit(0)).alias("predicted"),
-        F.coalesce("correct", F.lit(0)).alias("correct"),
+        F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
+        F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"),
+        F.coalesce("correct", F.lit(0)).cast("bigint").alias("correct"),
     )
     precision = F.when(F.col("predicted") > 0, F.col("correct") / F.col("predicted")).otherwise(0.0)
     recall = F.when(F.col("support") > 0, F.col("correct") / F.col("support")).otherwise(0.0)
@@ -70,12 +76,12 @@ def class_report(predictions: DataFrame) -> DataFrame:
         (F.col("precision") + F.col("recall")) > 0,
         2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")),
     ).otherwise(0.0)
-    totals = p.agg((F.count_if(F.col("l") == F.col("p")) / F.count(F.lit(1))).alias("acc")).scalar()
+    accuracy = conf.agg((F.sum(hit) / F.sum("rows")).alias("acc")).scalar()
     return (
         per_class.withColumn("precision", precision.cast("double"))
         .withColumn("recall", recall.cast("double"))
         .withColumn("f1", f1.cast("double"))
-        .withColumn("accuracy", totals.cast("double"))
+        .withColumn("accuracy", accuracy.cast("double"))
     )
 
 
@@ -118,7 +124,7 @@ def code_arrest_rates(train: DataFrame) -> DataFrame:
 def rate_scores(test: DataFrame, rates: DataFrame) -> DataFrame:
     """Score each test row by its code's training arrest rate (0.0 for an unseen code);
     predict 1 when the score is above one half."""
-    scored = test.join(rates, "FBICode", "left").withColumn("score", F.coalesce("rate", F.lit(0.0)))
+    scored = test.join(checked_broadcast(rates), "FBICode", "left").withColumn("score", F.coalesce("rate", F.lit(0.0)))
     return scored.withColumn("prediction", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0))
 
 
@@ -137,7 +143,7 @@ def overall_mode(train: DataFrame, target: str = "FBICode"):
 
 def mode_predictions(test: DataFrame, train: DataFrame, key: str = "LocationDescription", target: str = "FBICode") -> DataFrame:
     """Predict each test row's target as its key's training mode, else the overall mode."""
-    modes = place_modes(train, key, target)
+    modes = checked_broadcast(place_modes(train, key, target))
     joined = test.join(modes, key, "left")
     return joined.select(
         F.col(target).alias("label"), F.coalesce(F.col("mode"), overall_mode(train, target)).alias("prediction")

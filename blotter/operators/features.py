@@ -65,16 +65,29 @@ def vocabulary_sizes(indexes: DataFrame) -> dict[str, int]:
     return {r["feature"]: r["n"] for r in indexes.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def with_indexes(sided: DataFrame, indexes: DataFrame, features: tuple[str, ...] = INDEXED_FEATURES) -> DataFrame:
+def with_indexes(
+    sided: DataFrame,
+    indexes: DataFrame,
+    sizes: dict[str, int],
+    features: tuple[str, ...] = INDEXED_FEATURES,
+    max_broadcast_rows: int = 1_000_000,
+) -> DataFrame:
     """Add ``idx_<feature>`` for each feature; a value unseen in train gets the
-    feature's number of train values."""
+    feature's number of train values (``sizes``).
+
+    The index table holds one row per training value of each feature; when its
+    counted size is under ``max_broadcast_rows`` it is broadcast, so the example
+    rows are joined in place without a shuffle.
+    """
+    small = sum(sizes.values()) <= max_broadcast_rows
     out = sided
     for f in features:
-        vocab = indexes.filter(F.col("feature") == f)
-        unseen = vocab.select(F.count(F.lit(1))).scalar()
-        lookup = vocab.select(F.col("value").alias(f"__v_{f}"), F.col("idx").alias(f"__i_{f}"))
+        lookup = indexes.filter(F.col("feature") == f).select(
+            F.col("value").alias(f"__v_{f}"), F.col("idx").alias(f"__i_{f}")
+        )
+        lookup = F.broadcast(lookup) if small else lookup
         out = out.join(lookup, F.col(f) == F.col(f"__v_{f}"), "left")
-        out = out.withColumn(f"idx_{f}", F.coalesce(F.col(f"__i_{f}"), unseen.cast("int")))
+        out = out.withColumn(f"idx_{f}", F.coalesce(F.col(f"__i_{f}"), F.lit(sizes.get(f, 0))))
         out = out.drop(f"__v_{f}", f"__i_{f}")
     return out
 

@@ -91,8 +91,13 @@ def exact_split(rows: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: i
 
 
 def first_batch(rows: DataFrame, n: int = 50000) -> DataFrame:
-    """The first n rows by file name, then line number (a bounded take-ordered)."""
-    return rows.orderBy("file_name", "line_no").limit(n)
+    """The first n rows by file name, then line number.
+
+    Rows are numbered by the distributed global position and filtered, so no
+    task gathers n rows from every partition as a take-ordered merge would.
+    """
+    numbered = with_global_position(rows, [F.col("file_name"), F.col("line_no")], name="__pos")
+    return numbered.filter(F.col("__pos") <= n).drop("__pos")
 
 
 def onehot(label: Column, classes: int = NUM_CLASSES) -> Column:

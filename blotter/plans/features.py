@@ -24,11 +24,13 @@ def sided_tree_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.with_side(FT.tree_input(reports.enrich(reports.valid(read_reports(spark, data_dir)))))
 
 
-def indexed_tree_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Sided tree input with frequency indexes, and the (materialized) index table."""
+def indexed_tree_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Sided tree input with frequency indexes, the (materialized) index table and the
+    number of training values per feature."""
     sided = sided_tree_input(spark, data_dir)
     indexes = cut_lineage(FT.category_indexes(sided))
-    return FT.with_indexes(sided, indexes), indexes
+    sizes = FT.vocabulary_sizes(indexes)
+    return FT.with_indexes(sided, indexes, sizes), indexes, sizes
 
 
 # --- SQL statement of the tree input and its split ------------------------------------------
@@ -121,7 +123,7 @@ CATEGORY_INDEXES_SQL = TREE_CTE_SQL + "SELECT feature, value, frequency, idx FRO
 
 def arrest_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled arrest examples with the seven-number feature vector."""
-    indexed, _ = indexed_tree_input(spark, data_dir)
+    indexed, _, _ = indexed_tree_input(spark, data_dir)
     return FT.arrest_examples(indexed).select("ID", "side", "label", "features")
 
 
@@ -134,7 +136,7 @@ FROM indexed WHERE Arrest IN ('True', 'False')
 
 def offence_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled offence examples (label = offence index) with seven features."""
-    indexed, _ = indexed_tree_input(spark, data_dir)
+    indexed, _, _ = indexed_tree_input(spark, data_dir)
     return FT.offence_examples(indexed).select("ID", "side", "label", "features")
 
 

@@ -27,19 +27,18 @@ ARREST_NAMES = ("Year", "Day", "Month", "LocationDescription", "CommunityArea",
 OFFENCE_NAMES = ("Year", "Day", "Month", "LocationDescription", "CommunityArea", "Arrest", "Ward")
 
 
-def _categories(indexes: DataFrame, features: tuple[str, ...]) -> dict[str, int]:
-    sizes = FT.vocabulary_sizes(indexes)
+def _categories(sizes: dict[str, int], features: tuple[str, ...]) -> dict[str, int]:
     # One extra slot per feature for values seen only outside training.
     return {f"idx_{f}": sizes.get(f, 0) + 1 for f in FT.INDEXED_FEATURES if f"idx_{f}" in features}
 
 
 def _fit(spark: SparkSession, data_dir: str, task: str, kind: str) -> trees.FittedModel:
-    indexed, indexes = indexed_tree_input(spark, data_dir)
+    indexed, _, sizes = indexed_tree_input(spark, data_dir)
     if task == "arrest":
         examples, features = FT.arrest_examples(indexed), FT.ARREST_FEATURES
     else:
         examples, features = FT.offence_examples(indexed), FT.OFFENCE_FEATURES
-    return trees.fit(examples, features, _categories(indexes, features), kind=kind)
+    return trees.fit(examples, features, _categories(sizes, features), kind=kind)
 
 
 def _arrest_metrics(fitted: trees.FittedModel, with_errors: bool) -> DataFrame:
@@ -97,10 +96,11 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrest probability and prediction of the arrest forest for every example, both sides."""
-    indexed, indexes = indexed_tree_input(spark, data_dir)
+    indexed, _, sizes = indexed_tree_input(spark, data_dir)
     examples = FT.arrest_examples(indexed)
-    fitted = trees.fit(examples, FT.ARREST_FEATURES, _categories(indexes, FT.ARREST_FEATURES))
-    every = trees.assemble(examples, FT.ARREST_FEATURES, _categories(indexes, FT.ARREST_FEATURES))
+    categories = _categories(sizes, FT.ARREST_FEATURES)
+    fitted = trees.fit(examples, FT.ARREST_FEATURES, categories)
+    every = trees.assemble(examples, FT.ARREST_FEATURES, categories)
     scored = trees.binary_predictions(fitted, every)
     return scored.select("ID", "side", F.col("score").alias("probability"), "prediction")
 

@@ -52,8 +52,10 @@ def write_training_file(spark: SparkSession, rows: DataFrame, target: str) -> st
         return "skipped"
     if state == "incomplete":
         raise IncompleteOutputError(f"{target} exists without {MARKER}; remove or inspect the stopped run")
-    rows.select(*NUMBER_COLUMNS).write.csv(f"{target}/numbers", header=False)
+    # The keyed rows are written first; the text is then produced from them, so the
+    # raw extracts are parsed once.
     rows.select("file_name", "line_no", *NUMBER_COLUMNS).write.parquet(f"{target}/rows")
+    read_training_rows(spark, target).select(*NUMBER_COLUMNS).write.csv(f"{target}/numbers", header=False)
     fs, path, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(path, MARKER), False).close()
     return "written"
