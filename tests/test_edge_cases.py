@@ -234,3 +234,23 @@ def test_no_python_udf_in_report_plans(spark, sf001):
     for job in (R.district_month_counts, R.offence_ranking, R.arrest_bars):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_csv_extracts_round_trip_by_name(spark):
+    from blotter.sources.csv_files import read_report_csvs, write_report_csv
+
+    base = tempfile.mkdtemp(prefix="csv-")
+    # Made-up incident rows; the second extract orders its columns differently.
+    first = spark.createDataFrame(
+        [("1", "SCHOOL, PUBLIC, BUILDING", "06"), ("2", 'CTA "L" TRAIN', None)],
+        "ID string, LocationDescription string, FBICode string",
+    )
+    second = spark.createDataFrame([("18", "3", "PHONE")], "FBICode string, ID string, ReportedVia string")
+    write_report_csv(first.coalesce(1), os.path.join(base, "a"))
+    write_report_csv(second.coalesce(1), os.path.join(base, "b"))
+    got = read_report_csvs(spark, [os.path.join(base, "a"), os.path.join(base, "b")], ["a.csv", "b.csv"])
+    rows = {r["ID"]: r for r in got.collect()}
+    assert rows["1"]["LocationDescription"] == "SCHOOL, PUBLIC, BUILDING"
+    assert rows["2"]["LocationDescription"] == 'CTA "L" TRAIN' and rows["2"]["FBICode"] is None
+    assert rows["3"]["FBICode"] == "18" and rows["3"]["ReportedVia"] == "PHONE"
+    assert rows["3"]["source_file"] == "b.csv" and rows["1"]["ReportedVia"] is None
