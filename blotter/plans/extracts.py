@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import training_rows as T
-from blotter.session import new_run_folder
+from blotter.session import cut_lineage, new_run_folder
 from blotter.sources import extracts, training_file
 from blotter.sources.tables import read_table
 
@@ -38,14 +38,12 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the training file once, then read its keyed rows back.
+    """The keyed training rows, checkpointed once.
 
-    The written table cuts the lineage: the split, scaling and training steps
+    The stored copy cuts the lineage: the split, scaling and training steps
     re-read it instead of re-parsing the raw text for every pass.
     """
-    target = new_run_folder(spark, "training_file")
-    training_file.write_training_file(spark, _training_rows(spark, data_dir), target)
-    return training_file.read_training_rows(spark, target)
+    return cut_lineage(_training_rows(spark, data_dir))
 
 
 # --- SQL statement of parsed lines -----------------------------------------------------
