@@ -33,8 +33,15 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
     score order by a range-partitioned sort (no single-partition step), tied
     scores share their mean rank, and the positives' rank sum gives the AUC.
     """
-    rows = scored.select(F.col(score).cast("double").alias("__s"), F.col(label).cast("double").alias("__y"))
-    ranked = with_global_position(rows, [F.col("__s")], name="__r")
+    rows = scored.select(
+        F.col(score).cast("double").alias("__s"),
+        F.col(label).cast("double").alias("__y"),
+        F.monotonically_increasing_id().alias("__t"),
+    )
+    # Rows sharing a score (a common offence code's rate can cover a third of all
+    # rows) are spread over range partitions by the row id tiebreaker; their
+    # positions stay contiguous, so the tie group's mean rank is unchanged.
+    ranked = with_global_position(rows, [F.col("__s"), F.col("__t")], name="__r")
     ties = ranked.groupBy("__s").agg(
         F.min("__r").alias("first"),
         F.count(F.lit(1)).alias("n"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.dimensions import checked_broadcast
 
 # from_csv options: doubled quotes inside quoted fields are the escape. The parser
 # reads its input in chunks of ``inputBufferSize`` characters; a small buffer keeps
@@ -56,7 +57,10 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 def _layout_table(lines: DataFrame) -> tuple[DataFrame, list[tuple[int, list[str]]]]:
     """Per-file header with a layout id, and the distinct layouts as (id, names)."""
-    per_file = headers(lines).withColumn("layout_id", F.xxhash64("header"))
+    # One header row per file, stored, counted and broadcast: the layouts below read
+    # the stored copy, and a file holding a large share of all lines costs no
+    # shuffle and makes no oversized partition when lines meet their header.
+    per_file = checked_broadcast(headers(lines).withColumn("layout_id", F.xxhash64("header")))
     # Layouts in the order of the first file using them, so names keep file order.
     distinct = per_file.groupBy("layout_id", "header").agg(F.min("file_name").alias("first_file"))
     layouts = [
