@@ -29,3 +29,32 @@ def test_rerun_resumes_exactly_once(spark, sf0001, job, sql):
     out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
     job(spark, sf0001, out=out, checkpoint=ck)
     assert_same_rows(job(spark, sf0001, out=out, checkpoint=ck), sql, sf0001)
+
+
+def test_load_stream_stopped_after_first_batch_resumes_exactly_once(spark, odd):
+    import time
+
+    from blotter.operators import reports as ops
+    from blotter.sources.tables import read_reports, read_table
+    from blotter.streaming import reports as streaming
+
+    base = tempfile.mkdtemp(prefix="stream-stop-")
+    paths = []
+    for name in ("reports_hist", "reports_recent"):
+        path = os.path.join(base, name)
+        read_table(spark, odd, name).repartition(3).write.parquet(path)
+        paths.append(path)
+    out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
+
+    first = streaming.load_stream(spark, paths, out, ck)
+    deadline = time.time() + 120
+    while (first.lastProgress is None or first.lastProgress["batchId"] < 0) and time.time() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    partial = spark.read.parquet(out).count() if os.path.exists(os.path.join(out, "_spark_metadata")) else 0
+
+    streaming.load_stream(spark, paths, out, ck).awaitTermination()
+    expected = ops.enrich(read_reports(spark, odd))
+    got = spark.read.schema(expected.schema).parquet(out).select(*expected.columns)
+    assert partial < got.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
