@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same Parquet tables and
+"""Comparison helpers: run a job's SQL statement in DuckDB over the same Parquet tables and
 compare row multisets with a Spark result."""
 
 from __future__ import annotations
