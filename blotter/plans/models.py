@@ -88,12 +88,26 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def offence_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offence forest's importance per feature position."""
+    fitted = _fit(spark, data_dir, "offence", "forest")
+    return spark.createDataFrame(
+        trees.importances(fitted, OFFENCE_NAMES), "position int, feature string, importance double"
+    )
+
+
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrest tree's splits and leaves as a node table."""
     fitted = _fit(spark, data_dir, "arrest", "tree")
     return trees.tree_nodes(fitted, ARREST_NAMES)
 
 
+def offence_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offence tree's splits and leaves as a node table (predictions are offence indexes)."""
+    fitted = _fit(spark, data_dir, "offence", "tree")
+    return trees.tree_nodes(fitted, OFFENCE_NAMES)
+
+
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrest probability and prediction of the arrest forest for every example, both sides."""
     indexed, _, sizes = indexed_tree_input(spark, data_dir)

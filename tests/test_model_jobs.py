@@ -104,3 +104,12 @@ def test_network_beats_majority_and_loss_falls(spark, sf001):
     assert [r["iteration"] for r in loss] == list(range(1, len(loss) + 1))
     assert all(r["loss"] >= 0 for r in loss)
     assert loss[-1]["loss"] < loss[0]["loss"]
+
+
+def test_offence_tree_rules_and_importances(spark, sf001):
+    nodes = {r["node_id"]: r for r in M.offence_tree_rules(spark, sf001).collect()}
+    children = [c for r in nodes.values() if r["kind"] == "split" for c in (r["left_child"], r["right_child"])]
+    assert sorted(children + [0]) == sorted(nodes)
+    rows = M.offence_feature_importances(spark, sf001).orderBy("position").collect()
+    assert [r["feature"] for r in rows] == list(M.OFFENCE_NAMES)
+    assert math.isclose(sum(r["importance"] for r in rows), 1.0, abs_tol=1e-6)
