@@ -5,6 +5,7 @@ A run writes into a target folder:
 - ``numbers/``: the nine numbers per kept line as headerless CSV text, in order;
 - ``rows/``: the same rows with their ``file_name`` and ``line_no`` keys (Parquet),
   so a rerun can be checked row for row;
+- ``ingest_report/``: kept lines per extract file and the running total;
 - ``_COMPLETE``: an empty marker created last, after both writes committed.
 
 A folder holding the marker is a finished run and is left untouched. A folder
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.operators.training_rows import LABEL_INDEX, NUM_CLASSES, NUMBER_COLUMNS, onehot
+from blotter.operators.training_rows import LABEL_INDEX, NUM_CLASSES, NUMBER_COLUMNS, ingest_counts, onehot
 
 MARKER = "_COMPLETE"
 NUMBERS_SCHEMA = T.StructType([T.StructField(c, T.DoubleType()) for c in NUMBER_COLUMNS])
@@ -42,9 +43,13 @@ def output_state(spark: SparkSession, target: str) -> str:
     return "complete" if fs.exists(jvm.org.apache.hadoop.fs.Path(path, MARKER)) else "incomplete"
 
 
-def write_training_file(spark: SparkSession, rows: DataFrame, target: str) -> str:
+def write_training_file(
+    spark: SparkSession, rows: DataFrame, target: str, lines: DataFrame | None = None
+) -> str:
     """Write the training file once; returns ``written`` or ``skipped``.
 
+    With the raw ``lines`` given, an ingest report (kept lines per file in name
+    order and the running total) is written to ``ingest_report/`` as well.
     Raises ``IncompleteOutputError`` when the folder exists without the marker.
     """
     state = output_state(spark, target)
@@ -56,6 +61,8 @@ def write_training_file(spark: SparkSession, rows: DataFrame, target: str) -> st
     # raw extracts are parsed once.
     rows.select("file_name", "line_no", *NUMBER_COLUMNS).write.parquet(f"{target}/rows")
     read_training_rows(spark, target).select(*NUMBER_COLUMNS).write.csv(f"{target}/numbers", header=False)
+    if lines is not None:
+        ingest_counts(lines, read_training_rows(spark, target)).write.parquet(f"{target}/ingest_report")
     fs, path, jvm = _fs(spark, target)
     fs.create(jvm.org.apache.hadoop.fs.Path(path, MARKER), False).close()
     return "written"
@@ -78,3 +85,8 @@ def labelled_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return numbers.select(
         label.alias("label"), F.array(*features).alias("features"), onehot(label, NUM_CLASSES).alias("onehot")
     )
+
+
+def read_ingest_report(spark: SparkSession, target: str) -> DataFrame:
+    """The ingest report of a completed training-file folder."""
+    return spark.read.parquet(f"{target}/ingest_report")

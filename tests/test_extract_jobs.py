@@ -24,3 +24,17 @@ CASES = [
 def test_job_matches_sql(spark, request, tables, job, sql):
     data_dir = request.getfixturevalue(tables)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_training_file_reports_ingest(spark, sf001):
+    import tempfile
+
+    from blotter.sources import training_file
+
+    target = tempfile.mkdtemp(prefix="tf-") + "/out"
+    X.network_training_file(spark, sf001, target=target)
+    assert_same_rows(
+        training_file.read_ingest_report(spark, target).select("file_name", "position", "kept", "cumulative"),
+        X.INGEST_COUNTS_SQL,
+        sf001,
+    )
