@@ -128,7 +128,7 @@ def arrest_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARREST_EXAMPLES_SQL = TREE_CTE_SQL + """
-SELECT ID, side, CASE WHEN Arrest = 'True' THEN 1.0 ELSE 0.0 END AS label,
+SELECT ID, side, CAST(CASE WHEN Arrest = 'True' THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label,
        [Year, Day, Month, idx_LocationDescription, idx_CommunityArea, idx_Ward, idx_FBICode]::DOUBLE[] AS features
 FROM indexed WHERE Arrest IN ('True', 'False')
 """

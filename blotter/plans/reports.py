@@ -340,7 +340,7 @@ def multi_offence_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MULTI_OFFENCE_POINTS_SQL = REPORTS_CTE_SQL + """
 SELECT ID, lat, lon,
-       CASE WHEN FBICode = '16' THEN 16.0 WHEN FBICode = '03' THEN 3.0 ELSE 1.0 END AS series
+       CAST(CASE WHEN FBICode = '16' THEN 16.0 WHEN FBICode = '03' THEN 3.0 ELSE 1.0 END AS DOUBLE) AS series
 FROM valid WHERE FBICode IN ('01A', '03', '16')
 """
 
