@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from blotter.session import cut_lineage
 
-LAYERS = (8, 50, 50, 50, 4)
+HIDDEN = (50, 50, 50)
+LAYERS = (8, *HIDDEN, 4)
 SEED = 6
 # L-BFGS iterations. Without weight decay the network overfits small training
 # sides; a short run stops before it does.
@@ -38,3 +39,8 @@ def fit_network(rows: DataFrame, layers: tuple[int, ...] = LAYERS, seed: int = S
 def loss_history(model: MultilayerPerceptronClassificationModel) -> list[tuple[int, float]]:
     """Training loss per recorded iteration, numbered from 1."""
     return [(i + 1, float(v)) for i, v in enumerate(model.summary().objectiveHistory)]
+
+
+def layers_for(classes: int, inputs: int = 8, hidden: tuple[int, ...] = HIDDEN) -> tuple[int, ...]:
+    """Layer sizes for ``inputs`` features and ``classes`` output classes."""
+    return (inputs, *hidden, classes)

@@ -33,6 +33,7 @@ NUMBER_COLUMNS = tuple(name for _, name in NUMERIC_FIELDS)
 # The eight network features, in order; the class id (sixth number) is the label.
 FEATURE_COLUMNS = tuple(n for n in NUMBER_COLUMNS if n != "class_id")
 LABEL_INDEX = 5
+# Default number of offence classes; jobs take the count from the class dictionary.
 NUM_CLASSES = 4
 TRAIN_FRACTION = 0.65
 
@@ -105,7 +106,9 @@ def onehot(label: Column, classes: int = NUM_CLASSES) -> Column:
     return F.array(*[F.when(label == F.lit(float(i)), 1.0).otherwise(0.0) for i in range(classes)])
 
 
-def standardize(split_rows: DataFrame, features: tuple[str, ...] = FEATURE_COLUMNS) -> DataFrame:
+def standardize(
+    split_rows: DataFrame, features: tuple[str, ...] = FEATURE_COLUMNS, classes: int = NUM_CLASSES
+) -> DataFrame:
     """Zero-mean, unit-variance features from training-side mean and sample deviation.
 
     The sixteen statistics come from one aggregation over train rows, referenced
@@ -130,5 +133,5 @@ def standardize(split_rows: DataFrame, features: tuple[str, ...] = FEATURE_COLUM
         "side",
         F.col("class_id").alias("label"),
         F.array(*scaled).alias("features"),
-        onehot(F.col("class_id")).alias("onehot"),
+        onehot(F.col("class_id"), classes).alias("onehot"),
     )

@@ -170,7 +170,8 @@ def labelled_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training file, then read its headerless text back as labelled examples."""
     target = new_run_folder(spark, "training_file")
     training_file.write_training_file(spark, _training_rows(spark, data_dir), target)
-    return training_file.labelled_csv_scan(spark, f"{target}/numbers")
+    classes = read_table(spark, data_dir, "offence_classes").count()
+    return training_file.labelled_csv_scan(spark, f"{target}/numbers", classes)
 
 
 LABELLED_CSV_SCAN_SQL = LINES_CTE_SQL + """
@@ -208,7 +209,8 @@ SELECT * FROM training ORDER BY file_name, line_no LIMIT 50000
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with train-standardized features, label and one-hot label."""
     split = T.exact_split(training_table(spark, data_dir))
-    return T.standardize(split)
+    classes = read_table(spark, data_dir, "offence_classes").count()
+    return T.standardize(split, classes=classes)
 
 
 _Z = ", ".join(

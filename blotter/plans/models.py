@@ -20,7 +20,7 @@ from blotter.plans.extracts import training_table
 from blotter.operators import training_rows as T
 from blotter.session import cut_lineage
 from blotter.plans.features import indexed_tree_input
-from blotter.sources.tables import REPORT_COLUMNS, read_reports
+from blotter.sources.tables import REPORT_COLUMNS, read_reports, read_table
 
 # Feature names of the two tasks as reported in importances and rules.
 ARREST_NAMES = ("Year", "Day", "Month", "LocationDescription", "CommunityArea", "Ward", "FBICode")
@@ -150,8 +150,10 @@ def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- network ---------------------------------------------------------------------------------
 
 def _network(spark: SparkSession, data_dir: str):
-    rows = T.standardize(T.exact_split(training_table(spark, data_dir)))
-    return network.fit_network(rows)
+    # As many output classes as the class dictionary lists (four by default).
+    classes = read_table(spark, data_dir, "offence_classes").count()
+    rows = T.standardize(T.exact_split(training_table(spark, data_dir)), classes=classes)
+    return network.fit_network(rows, layers=network.layers_for(classes))
 
 
 def offence_network(spark: SparkSession, data_dir: str) -> DataFrame:

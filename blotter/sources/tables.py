@@ -51,3 +51,13 @@ def union_by_name(frames: list[DataFrame], columns: tuple[str, ...] | None = Non
 def read_reports(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = REPORT_TABLES) -> DataFrame:
     """All report rows of the period extracts, aligned by column name, repeats kept."""
     return union_by_name([read_table(spark, data_dir, t) for t in tables], REPORT_COLUMNS)
+
+
+def read_enriched(spark: SparkSession, path: str, years: list[int] | None = None) -> DataFrame:
+    """An enriched report table written partitioned by year, optionally only some years.
+
+    The year filter is a partition filter: folders of other years are never listed
+    or read.
+    """
+    df = spark.read.parquet(path)
+    return df if years is None else df.filter(F.col("Year").isin(years))

@@ -73,17 +73,17 @@ def read_training_rows(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/rows")
 
 
-def labelled_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def labelled_csv_scan(spark: SparkSession, path: str, classes: int = NUM_CLASSES) -> DataFrame:
     """Headerless numeric CSV text read back as labelled examples.
 
     The sixth number is the class label; the other eight, in order, are the
-    features; ``onehot`` marks the label among the four classes.
+    features; ``onehot`` marks the label among ``classes`` classes.
     """
     numbers = spark.read.schema(NUMBERS_SCHEMA).csv(path, header=False)
     label = F.col(NUMBER_COLUMNS[LABEL_INDEX])
     features = [F.col(c) for i, c in enumerate(NUMBER_COLUMNS) if i != LABEL_INDEX]
     return numbers.select(
-        label.alias("label"), F.array(*features).alias("features"), onehot(label, NUM_CLASSES).alias("onehot")
+        label.alias("label"), F.array(*features).alias("features"), onehot(label, classes).alias("onehot")
     )
 
 

@@ -254,3 +254,22 @@ def test_csv_extracts_round_trip_by_name(spark):
     assert rows["2"]["LocationDescription"] == 'CTA "L" TRAIN' and rows["2"]["FBICode"] is None
     assert rows["3"]["FBICode"] == "18" and rows["3"]["ReportedVia"] == "PHONE"
     assert rows["3"]["source_file"] == "b.csv" and rows["1"]["ReportedVia"] is None
+
+
+def test_enriched_table_prunes_years(spark, sf0001):
+    from blotter.plans import reports as R
+    from blotter.sources.tables import read_enriched
+
+    out = os.path.join(tempfile.mkdtemp(prefix="enriched-"), "t")
+    full = R.load_reports(spark, sf0001, out_dir=out)
+    some = read_enriched(spark, out, [2005, 2006])
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [Year" in plan and "2005" in plan
+    assert some.count() == full.filter(F.col("Year").isin(2005, 2006)).count()
+
+
+def test_five_classes_widen_onehot(spark):
+    from blotter.operators.training_rows import onehot
+
+    df = spark.createDataFrame([(4.0,)], "class_id double")
+    assert df.select(onehot(F.col("class_id"), 5)).first()[0] == [0.0, 0.0, 0.0, 0.0, 1.0]
