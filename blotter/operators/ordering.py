@@ -32,10 +32,11 @@ def with_global_position(
     ``order`` should be a total order (end with a unique key) for a reproducible
     numbering; ties otherwise get distinct but arbitrary positions.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the range partitions from
+    # the data (a ranking of a few thousand keys does not become thousands of tiny
+    # partitions); the checkpoint below fixes whatever cut it makes.
     ranged = (
-        df.repartitionByRange(n, *order)
+        (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         # Within a sorted partition the generated id counts up from (partition << 33).

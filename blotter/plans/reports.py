@@ -73,7 +73,10 @@ def load_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = out_dir or new_run_folder(spark, "enriched_reports")
     enriched = reports.enrich(read_reports(spark, data_dir))
-    enriched.write.mode("errorifexists").partitionBy("Year").parquet(out)
+    # Rebalancing by year lets adaptive execution write a few well-sized files per
+    # year (splitting a year that holds many rows) instead of one small file per
+    # year from every input task.
+    enriched.hint("rebalance", "Year").write.mode("errorifexists").partitionBy("Year").parquet(out)
     return spark.read.schema(enriched.schema).parquet(out).select(*ENRICHED_COLUMNS)
 
 
