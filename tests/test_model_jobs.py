@@ -113,3 +113,19 @@ def test_offence_tree_rules_and_importances(spark, sf001):
     rows = M.offence_feature_importances(spark, sf001).orderBy("position").collect()
     assert [r["feature"] for r in rows] == list(M.OFFENCE_NAMES)
     assert math.isclose(sum(r["importance"] for r in rows), 1.0, abs_tol=1e-6)
+
+
+def test_reloaded_forest_predicts_the_same(spark, sf001):
+    import tempfile
+
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from blotter.models import trees
+
+    fitted = M._fit(spark, sf001, "arrest", "forest")
+    folder = tempfile.mkdtemp(prefix="forest-") + "/model"
+    fitted.model.write().save(folder)
+    reloaded = trees.FittedModel(RandomForestClassificationModel.load(folder), fitted.features, fitted.test)
+    before = trees.binary_predictions(fitted).select("ID", "score", "prediction")
+    after = trees.binary_predictions(reloaded).select("ID", "score", "prediction")
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
