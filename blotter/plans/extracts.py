@@ -9,7 +9,6 @@ split by a regular expression; the test suite compares both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators import training_rows as T
 from blotter.session import cut_lineage, new_run_folder

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.functions import date_parts, district_month_key, rejection_reason, valid_location
+from blotter.functions import date_parts, rejection_reason, valid_location
 from blotter.operators import counts, evaluation, reports
 from blotter.operators.ordering import with_global_position
 from blotter.sources import extracts, training_file
