@@ -228,12 +228,20 @@ def test_approximate_distinct_within_five_percent(spark):
     assert abs(estimate - 5000) <= 0.05 * 5000
 
 
-def test_no_python_udf_in_report_plans(spark, sf001):
+def test_plans_stay_in_the_jvm_without_cross_joins(spark, sf001):
+    from blotter.plans import extracts as X
+    from blotter.plans import features as P
     from blotter.plans import reports as R
 
-    for job in (R.district_month_counts, R.offence_ranking, R.arrest_bars):
+    jobs = (
+        R.district_month_counts, R.offence_ranking, R.arrest_bars, R.location_encoding,
+        R.offence_density_grid, R.homicide_preview, X.parse_report_files, X.ingest_counts,
+        X.exact_split, P.arrest_examples, P.roc_auc, P.class_report,
+    )
+    banned = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+    for job in jobs:
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert not [b for b in banned if b in plan], job.__name__
 
 
 def test_csv_extracts_round_trip_by_name(spark):
