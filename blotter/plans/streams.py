@@ -41,7 +41,7 @@ def district_month_counts_stream(
     out, checkpoint = _folders(spark, "district_month_stream", out, checkpoint)
     query = S.district_month_stream(spark, [table_path(data_dir, t) for t in REPORT_TABLES], out, checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(out).select("district_month", "incidents")
+    return S.read_latest_snapshot(spark, out).select("district_month", "incidents")
 
 
 DISTRICT_MONTH_COUNTS_STREAM_SQL = REPORTS_CTE_SQL + """
@@ -64,6 +64,6 @@ def ingest_counts_stream(
         checkpoint,
     )
     query.awaitTermination()
-    files = spark.read.parquet(f"{out}/files").select("file_name")
-    kept = spark.read.parquet(f"{out}/kept").drop("batch")
+    files = S.read_batches(spark, f"{out}/files").select("file_name")
+    kept = S.read_batches(spark, f"{out}/kept")
     return T.ingest_counts(files, kept)

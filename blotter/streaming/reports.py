@@ -8,15 +8,22 @@ stopped at any point and restarted neither loses nor repeats a row.
 - ``load_stream`` appends enriched rows to a Parquet table partitioned by year
   (the file sink commits each batch once, through its own log).
 - ``district_month_stream`` keeps per-key counts as streaming state and, after
-  every batch, rewrites a snapshot table of all counts. Rows reporting old
+  every batch, writes a snapshot table of all counts. Rows reporting old
   incidents update their old key; no watermark drops them, and the state holds
   one row per district-month-year key, a number bounded by the calendar.
 - ``ingest_stream`` parses each batch of raw extract lines and writes its kept
-  training lines under the batch id; replaying a batch rewrites the same folder.
+  training lines under the batch id.
+
+Per-batch outputs go to a new folder per attempt (``batch=<id>/attempt=<uuid>``);
+nothing is overwritten or deleted. A batch replayed after a restart writes a
+second attempt with the same rows, and the readers below keep one attempt per
+batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +81,7 @@ def district_month_stream(spark: SparkSession, paths: list[str], out: str, check
     )
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.parquet(attempt_folder(out, batch_id))
 
     return (
         counts.writeStream.outputMode("complete")
@@ -93,14 +100,13 @@ def ingest_stream(
     training lines, the headers seen and the file names seen under the batch id."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        headers_seen = batch.filter(F.col("line_no") == 1)
-        headers_seen.write.mode("overwrite").parquet(f"{out}/headers/batch={batch_id}")
-        known = spark.read.parquet(f"{out}/headers").drop("batch")
+        batch.filter(F.col("line_no") == 1).write.parquet(attempt_folder(f"{out}/headers", batch_id))
         # Lines of a file may arrive in a later batch than its header line.
+        known = read_batches(spark, f"{out}/headers").dropDuplicates(["file_name", "line_no"])
         lines = known.unionByName(batch.filter(F.col("line_no") != 1))
         kept = training_rows(lines, location_vocab, offence_classes)
-        kept.write.mode("overwrite").parquet(f"{out}/kept/batch={batch_id}")
-        batch.select("file_name").distinct().write.mode("overwrite").parquet(f"{out}/files/batch={batch_id}")
+        kept.write.parquet(attempt_folder(f"{out}/kept", batch_id))
+        batch.select("file_name").distinct().write.parquet(attempt_folder(f"{out}/files", batch_id))
 
     return (
         read_table_stream(spark, lines_path)
@@ -109,3 +115,23 @@ def ingest_stream(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def attempt_folder(out: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing one micro-batch's output."""
+    # A letter first keeps the attempt id text when partition values are inferred.
+    return f"{out}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
+
+
+def read_batches(spark: SparkSession, out: str) -> DataFrame:
+    """All per-batch outputs under ``out``, one attempt per batch (the first by name)."""
+    df = spark.read.parquet(out)
+    chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(chosen), ["batch", "attempt"]).drop("batch", "attempt")
+
+
+def read_latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The snapshot written after the latest batch (one attempt of it)."""
+    df = spark.read.parquet(out)
+    latest = df.groupBy("batch").agg(F.min("attempt").alias("attempt")).orderBy(F.col("batch").desc()).limit(1)
+    return df.join(F.broadcast(latest), ["batch", "attempt"]).drop("batch", "attempt")
