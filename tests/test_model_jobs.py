@@ -129,3 +129,21 @@ def test_reloaded_forest_predicts_the_same(spark, sf001):
     before = trees.binary_predictions(fitted).select("ID", "score", "prediction")
     after = trees.binary_predictions(reloaded).select("ID", "score", "prediction")
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_converged_centres_are_means_of_their_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from blotter.models import clusters
+
+    model, labelled = clusters.fit_clusters(M.cluster_rows(spark, sf001))
+    if model.summary.numIter >= clusters.MAX_ROUNDS:
+        pytest.skip("k-means stopped at the round limit before converging")
+    means = {
+        r["cluster"]: r
+        for r in labelled.groupBy("cluster").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
+                                                 F.avg("month").alias("month")).collect()
+    }
+    for k, centre in enumerate(model.clusterCenters()):
+        for value, name in zip(centre, ("lat", "lon", "month")):
+            assert math.isclose(value, means[k][name], rel_tol=1e-6)
