@@ -281,3 +281,20 @@ def test_five_classes_widen_onehot(spark):
 
     df = spark.createDataFrame([(4.0,)], "class_id double")
     assert df.select(onehot(F.col("class_id"), 5)).first()[0] == [0.0, 0.0, 0.0, 0.0, 1.0]
+
+
+def test_offence_lookup_ignores_case_and_blanks_and_names_unknowns(spark):
+    from blotter.operators.lookups import UnknownOffenceError, offence_codes_for_names
+
+    codes = spark.createDataFrame([("06", "Larceny / theft"), ("14", "Vandalism")], "code string, name string")
+    got = {r["name"]: r["code"] for r in offence_codes_for_names(codes, ["  larceny / THEFT ", "Vandalism"]).collect()}
+    assert got == {"  larceny / THEFT ": "06", "Vandalism": "14"}
+    with pytest.raises(UnknownOffenceError, match="Larcent"):
+        offence_codes_for_names(codes, ["Vandalism", "Larcent"])
+
+
+def test_rejected_and_valid_rows_make_up_all_rows(spark, odd):
+    from blotter.plans import reports as R
+
+    total = R.report_counts(spark, odd).first()["total_rows"]
+    assert R.valid_reports(spark, odd).count() + R.rejected_reports(spark, odd).count() == total
