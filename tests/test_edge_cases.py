@@ -298,3 +298,22 @@ def test_rejected_and_valid_rows_make_up_all_rows(spark, odd):
 
     total = R.report_counts(spark, odd).first()["total_rows"]
     assert R.valid_reports(spark, odd).count() + R.rejected_reports(spark, odd).count() == total
+
+
+def test_block_estimate_ignores_repeats_and_is_close(spark, sf001):
+    from blotter.sources.tables import read_reports
+
+    valid = reports.valid(read_reports(spark, sf001))
+    once = counts.distinct_estimate(valid, "Block", "n").first()["n"]
+    twice = counts.distinct_estimate(valid.unionByName(valid).repartition(5), "Block", "n").first()["n"]
+    exact = valid.filter(F.col("Block").isNotNull()).select("Block").distinct().count()
+    assert once == twice
+    assert abs(once - exact) <= 0.05 * exact
+
+
+def test_yearly_series_for_one_code(spark, sf001):
+    from blotter.plans import reports as R
+
+    series = {r["year"]: r["thousands"] for r in R.yearly_series(spark, sf001, code="03").collect()}
+    one = {r["year"]: r["incidents"] for r in R.yearly_counts_one(spark, sf001, code="03").collect() if r["year"]}
+    assert series == {y: n / 1000.0 for y, n in one.items()}
