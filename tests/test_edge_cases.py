@@ -317,3 +317,26 @@ def test_yearly_series_for_one_code(spark, sf001):
     series = {r["year"]: r["thousands"] for r in R.yearly_series(spark, sf001, code="03").collect()}
     one = {r["year"]: r["incidents"] for r in R.yearly_counts_one(spark, sf001, code="03").collect() if r["year"]}
     assert series == {y: n / 1000.0 for y, n in one.items()}
+
+
+def test_preview_orders_ids_as_numbers(spark):
+    from blotter.operators.ordering import top_rows
+
+    df = report_rows(spark, [{"ID": i, "FBICode": "01A"} for i in ["10", "9", "100", "9"]])
+    order = [F.col("ID").try_cast("bigint").asc_nulls_last(), F.col("ID").asc(), F.col("source_file").asc()]
+    got = [(r["position"], r["ID"]) for r in top_rows(df, order, 3).orderBy("position").collect()]
+    assert got == [(1, "9"), (2, "9"), (3, "10")]
+
+
+def test_location_encoding_strips_quotes_and_keeps_null_text(spark):
+    from blotter.operators.lookups import location_encoding
+
+    df = report_rows(spark, [{"LocationDescription": v} for v in ['TRANSIT "EL" CAR', "null", None, "", "null"]])
+    vocab = spark.createDataFrame([("TRANSIT EL CAR", 0), ("null", 1)], "location string, location_id long")
+    got = {r["LocationDescription"]: (r["stripped"], r["location_id"], r["rows"]) for r in location_encoding(df, vocab).collect()}
+    assert got == {
+        'TRANSIT "EL" CAR': ("TRANSIT EL CAR", 0, 1),
+        "null": ("null", 1, 2),
+        None: (None, None, 1),
+        "": ("", None, 1),
+    }
