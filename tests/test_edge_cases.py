@@ -340,3 +340,21 @@ def test_location_encoding_strips_quotes_and_keeps_null_text(spark):
         None: (None, None, 1),
         "": ("", None, 1),
     }
+
+
+def test_ingest_counts_list_files_without_kept_lines(spark):
+    from blotter.operators.training_rows import ingest_counts, training_rows
+
+    header = "ID,LocationDescription,Beat,District,Ward,CommunityArea,FBICode,XCoordinate,YCoordinate,Year"
+    lines = lines_frame(spark, {
+        "a.csv": [header, '1,"CTA ""L"" TRAIN",0421,4.0,8.0,14.0,06,1176927.0,1918790.0,2001'],
+        "b.csv": [header, "2,STREET,0421,4.0,8.0,14.0,26,1176927.0,1918790.0,2001"],
+        "c.csv": [header, "3,STREET,0421,4.0,8.0,14.0,18,1176927.0,1918790.0,2002"],
+    })
+    vocab = spark.createDataFrame([("CTA L TRAIN", 5), ("STREET", 7)], "location string, location_id long")
+    classes = spark.createDataFrame([("06", 0), ("18", 3)], "FBICode string, class_id long")
+    rows = training_rows(lines, vocab, classes)
+    got = [tuple(r) for r in ingest_counts(lines, rows).orderBy("position").collect()]
+    assert got == [("a.csv", 1, 1, 1), ("b.csv", 2, 0, 1), ("c.csv", 3, 1, 2)]
+    first = rows.filter("file_name = 'a.csv'").first()
+    assert (first["location_id"], first["beat"], first["class_id"]) == (5.0, 421.0, 0.0)
