@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Only takes effect when this call starts the JVM (scripts, tests, the CLI).
+    "spark.driver.memory": "4g",
 }
 
 
