@@ -58,3 +58,25 @@ def test_load_stream_stopped_after_first_batch_resumes_exactly_once(spark, odd):
     got = spark.read.schema(expected.schema).parquet(out).select(*expected.columns)
     assert partial < got.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_late_rows_update_their_old_keys(spark):
+    from blotter.streaming import reports as streaming
+    from tests.test_edge_cases import report_rows
+
+    base = tempfile.mkdtemp(prefix="stream-late-")
+    src = os.path.join(base, "src")
+    # Made-up reports: a recent file, then a later file holding old incidents.
+    report_rows(spark, [{"ID": "1", "Date": "05/01/2016 10:00:00 AM"}]).write.parquet(os.path.join(src, "p1"))
+    report_rows(spark, [{"ID": "2", "Date": "03/07/2005 11:30:00 PM"}, {"ID": "3", "Date": "05/01/2016 09:00:00 AM"}]).write.parquet(
+        os.path.join(src, "p2")
+    )
+    files = [os.path.join(root, f) for root, _, fs in os.walk(src) for f in fs if f.endswith(".parquet")]
+    flat = os.path.join(base, "flat")
+    os.makedirs(flat)
+    for i, f in enumerate(sorted(files)):
+        os.link(f, os.path.join(flat, f"part-{i}.parquet"))
+    out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
+    streaming.district_month_stream(spark, [flat], out, ck).awaitTermination()
+    got = {r["district_month"]: r["incidents"] for r in streaming.read_latest_snapshot(spark, out).collect()}
+    assert got == {"11.0 5 2016": 2, "11.0 3 2005": 1}
