@@ -26,7 +26,7 @@ def find_job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, stop_session: bool = True) -> None:
     parser = argparse.ArgumentParser(prog="python -m blotter", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")
@@ -44,7 +44,8 @@ def main(argv: list[str] | None = None) -> None:
         writer.format(args.format).save(args.write)
     else:
         result.show(args.rows, truncate=False)
-    spark.stop()
+    if stop_session:
+        spark.stop()
 
 
 if __name__ == "__main__":
