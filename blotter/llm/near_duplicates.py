@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from blotter.llm.text import hashes, map_rows, mixed, stored, windows
 
 PLACES, BANDS = 128, 32
+#: Buckets up to this size are compared pair by pair; in larger ones everyone is compared
+#: with this many drawn members at least, and with more as long as that finds links.
+SMALL, LEADS = 16, 3
 
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
@@ -91,13 +94,41 @@ def similar(a: Column, b: Column, percent: int) -> Column:
     return F.lit(100) * common >= F.lit(percent) * (F.size(a) + F.size(b) - common)
 
 
+def _pairs_apart(members: DataFrame, found: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of one bucket in different components, to be compared next.
+
+    The first turn takes all pairs of small buckets. Every turn compares the members of
+    large ones with another of them, drawn anew in each bucket.
+    """
+    placed = members.join(found, "node", "left").select(
+        "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("c")
+    )
+    drawn = F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node", "n_shingles", "c")).alias("lead")
+    mixed_ = placed.groupBy("bucket").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.count("*").alias("n"), drawn)
+    placed = placed.join(mixed_.where("low < high").drop("low", "high"), "bucket")
+
+    def close(x: Column, y: Column) -> Column:
+        return F.lit(100) * F.least(x, y) >= F.lit(percent) * F.greatest(x, y)
+
+    led = placed.where((F.col("n") > SMALL) & (F.col("c") != F.col("lead.c")) & close(F.col("n_shingles"), F.col("lead.n_shingles")))
+    pairs = led.select(F.greatest("node", "lead.node").alias("a"), F.least("node", "lead.node").alias("b"))
+    if turn == 1:
+        small = placed.where(F.col("n") <= SMALL)
+        x, y = small.alias("x"), small.alias("y")
+        apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") > F.col("y.node")) & (F.col("x.c") != F.col("y.c"))
+        both = x.join(y, apart & close(F.col("x.n_shingles"), F.col("y.n_shingles")))
+        pairs = pairs.union(both.select(F.col("x.node"), F.col("y.node")))
+    return pairs.distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least document reachable by links.
 
     Two documents are linked if their shingle sets share at least ``percent`` of all they
     hold. Documents with equal sets are taken as one from the start. In each band's bucket
     all are first compared with one of them; after that only pairs that are still in
-    different components are. Documents without words are linked with nothing. Rows with
+    different components are. Two documents that share 80 per cent meet in about 13 of 32
+    buckets, so a link that a large bucket leaves out is found in others. Documents without words are linked with nothing. Rows with
     the same ``doc_id`` are one document; other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
@@ -133,15 +164,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     links = confirmed(members.where("node > lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct())
     found = components(links)
-    placed = members.join(found, "node", "left").select("bucket", "node", "lead", "n_shingles", F.coalesce("component", "node").alias("c"))
-    open_ = placed.groupBy("bucket").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-    placed = stored(placed.join(open_, "bucket", "left_semi"), "open-buckets")
-    x, y = placed.alias("x"), placed.where("node > lead").alias("y")
-    apart = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.c") != F.col("y.c")) & (F.col("x.node") < F.col("y.node")))
-    sizes = F.least("x.n_shingles", "y.n_shingles") * 100 >= percent * F.greatest("x.n_shingles", "y.n_shingles")
-    pairs = apart.where(sizes & (F.col("x.node") != F.col("x.lead"))).select(F.col("y.node").alias("a"), F.col("x.node").alias("b"))
-    more = confirmed(pairs.distinct())
-    found = components(links.union(more)) if not more.isEmpty() else found
+    for turn in range(1, 64):
+        more = confirmed(_pairs_apart(members, found, turn, percent))
+        none = more.isEmpty()
+        if not none:
+            links = links.union(more)
+            found = components(links)
+        elif turn >= LEADS:
+            break
 
     owners = classes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     whole = signed.select("doc_id", "n_shingles", "set_key").join(owners, "set_key", "left")
