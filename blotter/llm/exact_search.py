@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.vectors import best_of, search_blocks, usable
+from blotter.llm.vectors import BLOCK, QUERY_BLOCK, best_of, search_blocks, usable
 
 #: Points of a leaf, and children of a node, at most; what more children would separate
 #: is left to the nearest ones, whose radii then say so.
@@ -92,6 +92,7 @@ def top_products(
     scale: int = 256,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    sizes: tuple[int, int] = (BLOCK, QUERY_BLOCK),
 ) -> DataFrame:
     """The ``k`` highest integer inner products of each query with the other rows.
 
@@ -107,7 +108,7 @@ def top_products(
         known = np.isfinite(best)
         return [(np.repeat(query_ids, known.sum(axis=1)), best_ids[known], best[known].astype(np.int64))]
 
-    return search_blocks(rows, F.col("vec_id") % every == 0, k, "long", search)
+    return search_blocks(rows, F.col("vec_id") % every == 0, k, "long", search, sizes)
 
 
 def top_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.vectors import best_of, search_blocks, usable
+from blotter.llm.vectors import BLOCK, QUERY_BLOCK, best_of, search_blocks, usable
 
 
 class SortedProjections:
@@ -68,6 +68,7 @@ def nearest(
     threshold: float = 0.8,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    sizes: tuple[int, int] = (BLOCK, QUERY_BLOCK),
 ) -> DataFrame:
     """The ``k`` rows found with the largest inner product with each query.
 
@@ -91,7 +92,7 @@ def nearest(
             found.append((np.full(len(best), query_id), ids[places][best], scores[best]))
         return found
 
-    return search_blocks(rows, F.col("vec_id") % every == 0, k, "double", search)
+    return search_blocks(rows, F.col("vec_id") % every == 0, k, "double", search, sizes)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

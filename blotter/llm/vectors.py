@@ -32,16 +32,19 @@ def search_blocks(
     k: int,
     score_type: str,
     search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray, np.ndarray]]],
+    sizes: tuple[int, int] = (BLOCK, QUERY_BLOCK),
 ) -> DataFrame:
     """The ``k`` best of ``search`` for each query, ranked, as (query_id, rank, vec_id, score).
 
     ``search`` gets ids and vectors of a query block and of a block of rows, and returns
-    arrays of query ids, row ids and scores.
+    arrays of query ids, row ids and scores. ``sizes`` are those of a block and of a query
+    block.
     """
     n, n_queries = rows.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
-    blocks, query_blocks = -(-n // BLOCK) or 1, -(-n_queries // QUERY_BLOCK) or 1
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    query_block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks))
+    blocks, query_blocks = -(-n // sizes[0]) or 1, -(-n_queries // sizes[1]) or 1
+    # Both sides need keys of one type: equal numbers of other types go to other partitions.
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    query_block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).cast("int")
     meetings = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     data = rows.select("vec_id", "v", block.alias("b"), meetings(query_blocks).alias("q"))
     queries = rows.where(is_query).select("vec_id", "v", query_block.alias("q"), meetings(blocks).alias("b"))
