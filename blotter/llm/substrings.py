@@ -41,8 +41,9 @@ def _part_rows(rows: dict, length: int, size: int, before: int | None) -> dict:
         docs.append(np.full(len(chosen), rows["doc_id"][i], np.int64))
         starts.append(chosen.astype(np.int32))
         keys.append(parts[chosen].view(np.int64))
-        # A second hash tells apart windows whose keys happen to agree.
-        second = windows(codes, size, seed=size)[chosen] if size == length else parts[chosen]
+        # A second hash tells apart full windows whose keys happen to agree; a part kept by
+        # such an accident only costs another look.
+        second = windows(codes, size, seed=size)[chosen] if size == length else np.zeros(len(chosen), np.uint64)
         checks.append((second >> np.uint64(32)).astype(np.uint32).view(np.int32))
     join = lambda arrays, kind: np.concatenate(arrays) if arrays else np.empty(0, kind)
     return {
