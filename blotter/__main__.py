@@ -34,8 +34,9 @@ def main(argv: list[str] | None = None, stop_session: bool = True) -> None:
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--write", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     args = parser.parse_args(argv)
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, extra_conf=dict(c.split("=", 1) for c in args.conf))
     result = find_job(args.job)(spark, args.data_dir)
     if args.write:
         writer = result.write.mode("errorifexists")

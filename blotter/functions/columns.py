@@ -45,9 +45,18 @@ def district_month_key(district: Column | str, month: Column | str, year: Column
     return F.concat_ws(" ", null_text(district), null_text(month), null_text(year))
 
 
+#: A decimal number and nothing else, as a regular expression.
+DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def to_double(c: Column | str) -> Column:
-    """Text read as a decimal number; null when it cannot be read."""
-    return _col(c).try_cast("double")
+    """Text read as a plain decimal number; null for any other text.
+
+    Blanks around the number, type suffixes, hexadecimal digits, ``NaN`` and infinities
+    are no plain decimals.
+    """
+    number = _col(c).try_cast("double")
+    return F.when(_col(c).cast("string").rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def is_finite(x: Column) -> Column:

@@ -8,7 +8,7 @@ Names are joined after aggregation, never before.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import arrest_outcome
@@ -66,6 +66,12 @@ def offence_arrest_counts(valid: DataFrame) -> DataFrame:
     )
 
 
+def ranked_by_outcome(counts: DataFrame) -> DataFrame:
+    """``offence_arrest_counts`` with each offence's ``position`` within its outcome."""
+    order = Window.partitionBy("outcome").orderBy(F.desc("incidents"), F.col("FBICode").asc_nulls_last())
+    return counts.withColumn("position", F.row_number().over(order))
+
+
 def arrest_rates(valid: DataFrame) -> DataFrame:
     """Per code: arrests, non-arrests and the arrest rate among rows with a clear outcome."""
     counts = (

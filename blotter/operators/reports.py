@@ -17,6 +17,7 @@ from blotter.functions import (
     to_double,
     valid_location,
 )
+from blotter.sources.tables import REPORT_COLUMNS, union_by_name
 
 
 def enrich(reports: DataFrame) -> DataFrame:
@@ -47,3 +48,23 @@ def rejected(reports: DataFrame, min_latitude: float = 40.0) -> DataFrame:
     """Rows failing the location check, with the first failing ``reason``."""
     reason = rejection_reason(min_latitude=min_latitude)
     return reports.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def latest_records(extracts: list[DataFrame]) -> DataFrame:
+    """One row per ``ID`` of overlapping extracts, later tables of the list counting as newer.
+
+    The row is that of the greatest ``source_file``, taken whole: its nulls stay. Added are
+    ``first_file``, the number of ``files`` and that of ``report_rows``. The rows of a
+    record are reduced before the shuffle, so often exported records cost no more.
+    """
+    numbered = [df.withColumn("__age", F.lit(i)) for i, df in enumerate(extracts)]
+    rows = union_by_name(numbered, (*REPORT_COLUMNS, "__age"))
+    newest = F.max(F.struct("source_file", "__age", *[c for c in REPORT_COLUMNS if c not in ("ID", "source_file")]))
+    records = rows.groupBy("ID").agg(
+        newest.alias("r"),
+        F.min("source_file").alias("first_file"),
+        F.size(F.collect_set("source_file")).cast("long").alias("files"),
+        F.count("*").alias("report_rows"),
+    )
+    own = [F.col("ID") if c == "ID" else F.col(f"r.{c}") for c in REPORT_COLUMNS]
+    return records.select(*own, "first_file", "files", "report_rows")

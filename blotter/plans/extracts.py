@@ -131,7 +131,9 @@ DROP_BLANK_ROWS_SQL = LINES_CTE_SQL + "SELECT file_name, line_no FROM parsed WHE
 def network_training_file(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the nine-number training file, write it once, and return its keyed rows."""
     target = target or new_run_folder(spark, "training_file")
-    training_file.write_training_file(spark, _training_rows(spark, data_dir), target, _lines(spark, data_dir))
+    # Looked at first: a finished run needs no input.
+    if not training_file.is_written(spark, target):
+        training_file.write_training_file(spark, _training_rows(spark, data_dir), target, _lines(spark, data_dir))
     return training_file.read_training_rows(spark, target)
 
 
@@ -142,10 +144,8 @@ def restart_training_file(spark: SparkSession, data_dir: str, target: str | None
     """Run the training-file job twice against one folder: the rerun finds the
     completion marker and leaves the folder as it is, so rows appear exactly once."""
     target = target or new_run_folder(spark, "training_file")
-    rows = _training_rows(spark, data_dir)
-    training_file.write_training_file(spark, rows, target, _lines(spark, data_dir))
-    training_file.write_training_file(spark, rows, target, _lines(spark, data_dir))
-    return training_file.read_training_rows(spark, target)
+    network_training_file(spark, data_dir, target)
+    return network_training_file(spark, data_dir, target)
 
 
 RESTART_TRAINING_FILE_SQL = NETWORK_TRAINING_FILE_SQL

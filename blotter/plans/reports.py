@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions import valid_location
 from blotter.operators import charts, counts, lookups, reports
+from blotter.operators.dimensions import with_offence_names
 from blotter.operators.ordering import top_rows
 from blotter.session import new_run_folder
-from blotter.sources.tables import REPORT_COLUMNS, read_reports, read_table
+from blotter.sources.tables import REPORT_COLUMNS, REPORT_TABLES, read_reports, read_table
 
 ENRICHED_COLUMNS = REPORT_COLUMNS + ("Month", "Day", "DistrictMonth")
 # The five offences of the arrest bar chart: larceny, simple battery, vandalism,
@@ -279,7 +280,7 @@ SELECT c.position, c.FBICode, o.name, c.incidents FROM (
 def homicide_preview(spark: SparkSession, data_dir: str, code: str = "01A", n: int = 20) -> DataFrame:
     """The first n valid homicide rows by numeric ID, then source file, for inspection."""
     rows = _valid(spark, data_dir).filter(F.col("FBICode") == code)
-    order = [F.col("ID").try_cast("bigint").asc_nulls_last(), F.col("ID").asc(), F.col("source_file").asc()]
+    order = [F.col("ID").try_cast("bigint").asc_nulls_last(), F.col("source_file").asc(), F.col("ID").asc()]
     head = top_rows(rows, order, n)
     return head.select(
         F.col("position").cast("int"), "ID", "Date", "Block", "LocationDescription", "Arrest",
@@ -289,13 +290,35 @@ def homicide_preview(spark: SparkSession, data_dir: str, code: str = "01A", n: i
 
 HOMICIDE_PREVIEW_SQL = REPORTS_CTE_SQL + """
 SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY TRY_CAST(ID AS BIGINT) ASC NULLS LAST, ID, source_file) AS INTEGER) AS position,
+  SELECT CAST(row_number() OVER (ORDER BY TRY_CAST(ID AS BIGINT) ASC NULLS LAST, source_file, ID) AS INTEGER) AS position,
          ID, Date, Block, LocationDescription, Arrest, District, Latitude, Longitude
   FROM valid WHERE FBICode = '01A'
 ) WHERE position <= 20
 """
 
 
+def arrest_offence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offences of each arrest outcome by number of incidents, with their names."""
+    ranked = counts.ranked_by_outcome(offence_arrest_counts(spark, data_dir))
+    named = with_offence_names(ranked, read_table(spark, data_dir, "offence_codes"))
+    return named.select("outcome", "position", "FBICode", "name", "incidents")
+
+
+ARREST_OFFENCE_RANKING_SQL = REPORTS_CTE_SQL + """
+SELECT outcome, CAST(row_number() OVER (PARTITION BY outcome ORDER BY incidents DESC, FBICode ASC NULLS LAST) AS INTEGER)
+         AS position, FBICode, name, incidents
+FROM (
+  SELECT CASE WHEN Arrest = 'True' THEN 'arrest' ELSE 'no_arrest' END AS outcome, FBICode, count(Year) AS incidents
+  FROM valid WHERE Arrest IN ('True', 'False') GROUP BY ALL
+) LEFT JOIN offence_codes ON FBICode = code
+"""
+
+
+def current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per incident record, as the latest extract that holds it has it."""
+    return reports.latest_records([read_table(spark, data_dir, t) for t in REPORT_TABLES])
+
+
 def offence_code_lookup(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     """Codes for a list of offence names; fails naming any name that is not known.
 

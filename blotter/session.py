@@ -3,7 +3,7 @@
 Jobs that write intermediate or output tables (quarantine tables, the training
 file, streaming sinks, model exports) put them under the session's checkpoint
 folder, which on a cluster is a shared file system path named by
-``spark.checkpoint.dir``. Nothing here falls back to a machine-local folder.
+``spark.checkpoint.dir``. Only a local session may do without: it gets a scratch folder.
 """
 
 from __future__ import annotations
@@ -30,14 +30,23 @@ DEFAULT_CONF = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "blotter",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution on and the UI off."""
+    """Create a session with adaptive execution on and the UI off.
+
+    A session that is already there is returned with its settings as they are. Shuffle
+    partitions stay at Spark's default unless given.
+    """
+    if running := SparkSession.getActiveSession():
+        if checkpoint_dir and not checkpoint_root(running, required=False):
+            running.sparkContext.setCheckpointDir(checkpoint_dir)
+        return running
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -5,10 +5,9 @@ extract file, so every file is parsed in parallel by all tasks. Each file's
 first line is its header; files may order their columns differently, so fields
 are always bound to names through their own file's header.
 
-Parsing stays in native expressions: ``from_csv`` splits a line (quoted commas,
-doubled quotes, empty and ``""`` fields as null), and the field count of a line
-is measured separately, in linear time, by deleting quoted spans and counting
-the commas left. Only the distinct header layouts (a handful of short strings)
+Parsing stays in native expressions and takes linear time. A comma between two
+double quotes belongs to its field, wherever in the field the quotes stand; all
+other commas separate fields. Only the distinct header layouts (a handful of short strings)
 reach the driver, to build one projection per output column.
 """
 
@@ -19,10 +18,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators.dimensions import checked_broadcast
 
-# from_csv options: doubled quotes inside quoted fields are the escape. The parser
-# reads its input in chunks of ``inputBufferSize`` characters; a small buffer keeps
-# the per-line allocation small (lines of any length still parse whole).
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
+# Stands for a comma inside quotes while a line is split, with a letter after it; the
+# character itself, should a line hold it, is written with another letter.
+HIDDEN = "\u0001"
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -30,10 +28,24 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, ignoring commas inside double-quoted spans."""
-    unquoted = F.regexp_replace(line, '"[^"]*"', "")
-    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+def fields(line: Column) -> Column:
+    """The fields of a line as an array of text; empty fields are null.
+
+    A field in quotes loses them, and its doubled quotes become one. A last quote without
+    a partner is ordinary text.
+    """
+    parts = F.split(F.replace(line, F.lit(HIDDEN), F.lit(HIDDEN + "a")), '"', -1)
+    quoted = lambda i: (i % 2 == 1) & (i < F.size(parts) - 1)
+    hidden = F.transform(parts, lambda p, i: F.when(quoted(i), F.replace(p, F.lit(","), F.lit(HIDDEN + "b"))).otherwise(p))
+
+    def plain(field: Column) -> Column:
+        in_quotes = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(in_quotes, inner).otherwise(field)
+        text = F.replace(F.replace(text, F.lit(HIDDEN + "b"), F.lit(",")), F.lit(HIDDEN + "a"), F.lit(HIDDEN))
+        return F.nullif(text, F.lit(""))
+
+    return F.transform(F.split(F.array_join(hidden, '"'), ",", -1), plain)
 
 
 def quote_name(name: str) -> str:
@@ -97,17 +109,14 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
     names = union_of_names(layouts)
     if not layouts:
         return lines.selectExpr("file_name", "line_no", "false AS __complete").limit(0), names
-    width = max(len(n) for _, n in layouts)
-    schema = ", ".join(f"_c{i} string" for i in range(width))
-    body = data_lines(lines, per_file).withColumn("__n", field_count(F.col("text")))
-    body = body.filter(F.col("__n") == F.size(F.split("header", ",", -1)))
-    parsed = body.withColumn("__f", F.from_csv(F.col("text"), schema, CSV_OPTIONS))
+    split = data_lines(lines, per_file).withColumn("__f", fields(F.col("text")))
+    parsed = split.filter(F.size("__f") == F.size(F.split("header", ",", -1)))
 
     # The per-column projections are written as SQL text and sent in one call: a
     # CASE over the layout id picks each name's field position in that layout.
     def pick(name: str) -> str:
         arms = [
-            f"WHEN {layout_id} THEN __f._c{layout_names.index(name)}"
+            f"WHEN {layout_id} THEN get(__f, {layout_names.index(name)})"
             for layout_id, layout_names in layouts
             if name in layout_names
         ]
@@ -115,7 +124,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
 
     def complete() -> str:
         arms = [
-            f"WHEN {layout_id} THEN " + " AND ".join(f"__f._c{i} IS NOT NULL" for i in range(len(names_)))
+            f"WHEN {layout_id} THEN " + " AND ".join(f"get(__f, {i}) IS NOT NULL" for i in range(len(names_)))
             for layout_id, names_ in layouts
         ]
         return f"coalesce(CASE layout_id {' '.join(arms)} END, false) AS __complete"

@@ -43,6 +43,14 @@ def output_state(spark: SparkSession, target: str) -> str:
     return "complete" if fs.exists(jvm.org.apache.hadoop.fs.Path(path, MARKER)) else "incomplete"
 
 
+def is_written(spark: SparkSession, target: str) -> bool:
+    """Whether a finished run is there; raises for a stopped one. Runs no Spark job."""
+    state = output_state(spark, target)
+    if state == "incomplete":
+        raise IncompleteOutputError(f"{target} exists without {MARKER}; remove or inspect the stopped run")
+    return state == "complete"
+
+
 def write_training_file(
     spark: SparkSession, rows: DataFrame, target: str, lines: DataFrame | None = None
 ) -> str:
@@ -52,11 +60,8 @@ def write_training_file(
     order and the running total) is written to ``ingest_report/`` as well.
     Raises ``IncompleteOutputError`` when the folder exists without the marker.
     """
-    state = output_state(spark, target)
-    if state == "complete":
+    if is_written(spark, target):
         return "skipped"
-    if state == "incomplete":
-        raise IncompleteOutputError(f"{target} exists without {MARKER}; remove or inspect the stopped run")
     # The keyed rows are written first; the text is then produced from them, so the
     # raw extracts are parsed once.
     rows.select("file_name", "line_no", *NUMBER_COLUMNS).write.parquet(f"{target}/rows")

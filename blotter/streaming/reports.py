@@ -101,11 +101,16 @@ def ingest_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.filter(F.col("line_no") == 1).write.parquet(attempt_folder(f"{out}/headers", batch_id))
-        # Lines of a file may arrive in a later batch than its header line.
         known = read_batches(spark, f"{out}/headers").dropDuplicates(["file_name", "line_no"])
-        lines = known.unionByName(batch.filter(F.col("line_no") != 1))
-        kept = training_rows(lines, location_vocab, offence_classes)
-        kept.write.parquet(attempt_folder(f"{out}/kept", batch_id))
+        # Lines wait, from batch to batch, until their file's header has come.
+        lines = batch.filter(F.col("line_no") != 1)
+        if batch_id > 0:
+            lines = lines.unionByName(read_batches(spark, f"{out}/waiting", only=batch_id - 1))
+        lines.join(known, "file_name", "left_anti").write.parquet(attempt_folder(f"{out}/waiting", batch_id))
+        if not known.isEmpty():
+            ready = known.unionByName(lines.join(known, "file_name", "left_semi"))
+            kept = training_rows(ready, location_vocab, offence_classes)
+            kept.write.parquet(attempt_folder(f"{out}/kept", batch_id))
         batch.select("file_name").distinct().write.parquet(attempt_folder(f"{out}/files", batch_id))
 
     return (
@@ -123,15 +128,21 @@ def attempt_folder(out: str, batch_id: int) -> str:
     return f"{out}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
 
 
-def read_batches(spark: SparkSession, out: str) -> DataFrame:
-    """All per-batch outputs under ``out``, one attempt per batch (the first by name)."""
-    df = spark.read.parquet(out)
-    chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(chosen), ["batch", "attempt"]).drop("batch", "attempt")
+def finished_attempts(spark: SparkSession, out: str) -> dict[int, str]:
+    """For each batch under ``out`` the folder of one attempt that was written to its end."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{out}/batch=*/attempt=*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = sorted(str(status.getPath().getParent()) for status in fs.globStatus(marks))
+    return {int(folder.split("/batch=")[-1].split("/")[0]): folder for folder in reversed(folders)}
+
+
+def read_batches(spark: SparkSession, out: str, only: int | None = None) -> DataFrame:
+    """The outputs of all batches under ``out``, or of one, each from one finished attempt."""
+    attempts = finished_attempts(spark, out)
+    return spark.read.parquet(*(attempts.values() if only is None else [attempts[only]]))
 
 
 def read_latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The snapshot written after the latest batch (one attempt of it)."""
-    df = spark.read.parquet(out)
-    latest = df.groupBy("batch").agg(F.min("attempt").alias("attempt")).orderBy(F.col("batch").desc()).limit(1)
-    return df.join(F.broadcast(latest), ["batch", "attempt"]).drop("batch", "attempt")
+    """The snapshot written after the latest batch."""
+    return read_batches(spark, out, only=max(finished_attempts(spark, out)))

@@ -9,6 +9,8 @@ import pytest
 from blotter.plans import extracts as X
 from blotter.plans import reports as R
 from blotter.plans import streams as S
+from blotter.sources.tables import read_table
+from blotter.streaming import reports as streaming
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -80,3 +82,16 @@ def test_late_rows_update_their_old_keys(spark):
     streaming.district_month_stream(spark, [flat], out, ck).awaitTermination()
     got = {r["district_month"]: r["incidents"] for r in streaming.read_latest_snapshot(spark, out).collect()}
     assert got == {"11.0 5 2016": 2, "11.0 3 2005": 1}
+
+
+def test_lines_wait_for_their_header(spark, sf0001, tmp_path):
+    """A stream whose first part holds no header counts the same lines as the batch job."""
+    lines = read_table(spark, sf0001, "report_lines")
+    for rows in (lines.where("line_no > 1"), lines.where("line_no = 1")):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "report_lines.parquet"))
+    streaming.ingest_stream(
+        spark, str(tmp_path / "report_lines.parquet"), read_table(spark, sf0001, "location_vocab"),
+        read_table(spark, sf0001, "offence_classes"), str(tmp_path / "out"), str(tmp_path / "checkpoint"),
+    ).awaitTermination()
+    kept = streaming.read_batches(spark, str(tmp_path / "out/kept"))
+    assert kept.count() == X.network_training_file(spark, sf0001).count() > 0
