@@ -145,8 +145,10 @@ class Formats:
         self.kinds = [Automaton(x) for _, x in sorted(credentials.items()) if len(x) >= least_examples]
         self.ordinary = Automaton(ordinary)
         own = sorted(self.margin(x) for texts in credentials.values() for x in texts)
-        #: All but a hundredth of the labelled credentials, and no ordinary run, are above.
-        self.least = max([0.3, *own[len(own) // 100 : len(own) // 100 + 1], *map(self.margin, ordinary)])
+        low = own[len(own) // 100] if own else math.inf
+        high = max(map(self.margin, ordinary), default=low)
+        #: Above every ordinary run, and halfway to all but a hundredth of the credentials.
+        self.least = high if high >= low or not self.kinds else (high + low) / 2
 
     def margin(self, text: str) -> float:
         if not self.kinds:
