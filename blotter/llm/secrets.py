@@ -146,8 +146,10 @@ class Formats:
         self.ordinary = Automaton(ordinary)
         own = sorted(self.margin(x) for texts in credentials.values() for x in texts)
         low = own[len(own) // 100] if own else math.inf
-        high = max(map(self.margin, ordinary), default=low)
-        #: Above every ordinary run, and halfway to all but a hundredth of the credentials.
+        others = sorted(map(self.margin, ordinary))
+        high = others[99 * (len(others) - 1) // 100] if others else low
+        #: Halfway between all but a hundredth of the ordinary runs, as some of those are
+        #: secrets that nobody labelled, and all but a hundredth of the credentials.
         self.least = high if high >= low or not self.kinds else (high + low) / 2
 
     def margin(self, text: str) -> float:
