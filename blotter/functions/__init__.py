@@ -6,6 +6,7 @@ from blotter.functions.columns import (
     date_parts,
     district_month_key,
     grid_cell,
+    hour_of_day,
     is_finite,
     md5_bucket,
     md5_hex,
@@ -23,6 +24,7 @@ __all__ = [
     "date_parts",
     "district_month_key",
     "grid_cell",
+    "hour_of_day",
     "is_finite",
     "md5_bucket",
     "md5_hex",

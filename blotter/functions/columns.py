@@ -35,6 +35,13 @@ def date_parts(date: Column | str) -> tuple[Column, Column, Column]:
     return tuple(F.when(complete, part.cast("int")) for part in (month, day, year))
 
 
+def hour_of_day(date: Column | str) -> Column:
+    """Hour 0 to 23 of an ``MM/DD/YYYY hh:mm:ss AM`` text; null for any other hour or half."""
+    hour, half = F.substring(_col(date), 12, 2), F.substring(_col(date), -2, 2)
+    readable = hour.rlike("^(0[1-9]|1[0-2])$") & half.isin("AM", "PM")
+    return F.when(readable, hour.try_cast("int") % 12 + F.when(half == "PM", 12).otherwise(0))
+
+
 def null_text(c: Column | str) -> Column:
     """Text of a value, with null written as the word ``null``."""
     return F.coalesce(_col(c).cast("string"), F.lit("null"))

@@ -18,20 +18,41 @@ from blotter.session import cut_lineage
 HIDDEN = (50, 50, 50)
 LAYERS = (8, *HIDDEN, 4)
 SEED = 6
-# L-BFGS iterations. Without weight decay the network overfits small training
-# sides; a short run stops before it does.
-MAX_ITERATIONS = 20
+# Without weight decay a long run overfits small training sides, so its length is chosen
+# on held-out training rows: from FIRST_ITERATIONS on it doubles as long as that helps.
+FIRST_ITERATIONS, MAX_ITERATIONS = 20, 1000
+
+
+def _estimator(layers: tuple[int, ...], seed: int, iterations: int) -> MultilayerPerceptronClassifier:
+    return MultilayerPerceptronClassifier(
+        layers=list(layers), seed=seed, maxIter=iterations, featuresCol="vec", labelCol="label"
+    )
+
+
+def chosen_iterations(train: DataFrame, layers: tuple[int, ...], seed: int) -> int:
+    """The number of iterations after which a fifth of the training rows, held out from
+    the fit, is predicted best. Every step goes on from the weights of the one before."""
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "features"), F.lit(5)) == 0
+    fitting, checking = train.where(~held_out), train.where(held_out)
+    done, step, best, weights = 0, FIRST_ITERATIONS, -1.0, None
+    while done < MAX_ITERATIONS:
+        estimator = _estimator(layers, seed, min(step, MAX_ITERATIONS - done))
+        model = (estimator if weights is None else estimator.setInitialWeights(weights)).fit(fitting)
+        right = model.transform(checking).agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
+        if right is None or right <= best:
+            break
+        done, best, weights = min(done + step, MAX_ITERATIONS), right, model.weights
+        step = done
+    return max(done, FIRST_ITERATIONS)
 
 
 def fit_network(rows: DataFrame, layers: tuple[int, ...] = LAYERS, seed: int = SEED,
-                max_iterations: int = MAX_ITERATIONS) -> tuple[MultilayerPerceptronClassificationModel, DataFrame]:
+                iterations: int | None = None) -> tuple[MultilayerPerceptronClassificationModel, DataFrame]:
     """Fit on rows with ``side`` train; return the model and the scored test rows
-    (``label``, ``prediction``)."""
+    (``label``, ``prediction``). Without ``iterations`` held-out training rows choose them."""
     vectors = rows.withColumn("vec", array_to_vector("features"))
     train = cut_lineage(vectors.filter(F.col("side") == "train"))
-    model = MultilayerPerceptronClassifier(
-        layers=list(layers), seed=seed, maxIter=max_iterations, featuresCol="vec", labelCol="label"
-    ).fit(train)
+    model = _estimator(layers, seed, iterations or chosen_iterations(train, layers, seed)).fit(train)
     test = model.transform(vectors.filter(F.col("side") == "test"))
     return model, test
 

@@ -10,11 +10,12 @@ training side, which give every model metric a baseline that SQL can state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.dimensions import checked_broadcast
-from blotter.operators.ordering import with_global_position
+from blotter.operators.ordering import with_total_before
+from blotter.session import cut_lineage
 
 
 def error_counts(predictions: DataFrame) -> DataFrame:
@@ -29,33 +30,21 @@ def error_counts(predictions: DataFrame) -> DataFrame:
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve, ties counting one half; null without both labels.
 
-    Computed as the Mann-Whitney statistic from mid-ranks: rows are numbered in
-    score order by a range-partitioned sort (no single-partition step), tied
-    scores share their mean rank, and the positives' rank sum gives the AUC.
+    The area is the share of (positive, negative) pairs that the score puts in the right
+    order. Rows are first counted per distinct score, so only those counts are ordered.
     """
-    rows = scored.select(
-        F.col(score).cast("double").alias("__s"),
-        F.col(label).cast("double").alias("__y"),
-        F.monotonically_increasing_id().alias("__t"),
+    positive = F.coalesce(F.sum(F.col(label).cast("double")), F.lit(0.0))
+    counts = scored.groupBy(F.col(score).cast("double").alias("__s")).agg(
+        positive.alias("pos"), (F.count(F.lit(1)) - positive).alias("neg")
     )
-    # Rows sharing a score (a common offence code's rate can cover a third of all
-    # rows) are spread over range partitions by the row id tiebreaker; their
-    # positions stay contiguous, so the tie group's mean rank is unchanged.
-    ranked = with_global_position(rows, [F.col("__s"), F.col("__t")], name="__r")
-    ties = ranked.groupBy("__s").agg(
-        F.min("__r").alias("first"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("__y").alias("pos"),
-    )
-    mid_rank = F.col("first") + (F.col("n") - F.lit(1)) / F.lit(2.0)
-    totals = ties.agg(
-        F.sum(F.col("pos") * mid_rank).alias("rank_sum"),
+    ranked = with_total_before(counts, [F.col("__s")], "neg", "below")
+    totals = ranked.agg(
+        F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2)).alias("won"),
         F.sum("pos").alias("p"),
-        F.sum("n").alias("total"),
+        F.sum("neg").alias("n"),
     )
-    p, n = F.col("p"), F.col("total") - F.col("p")
-    auc = (F.col("rank_sum") - p * (p + F.lit(1)) / F.lit(2.0)) / (p * n)
-    return totals.select(F.when((p > 0) & (n > 0), auc).cast("double").alias("auc"))
+    both = (F.col("p") > 0) & (F.col("n") > 0)
+    return totals.select(F.when(both, F.col("won") / (F.col("p") * F.col("n"))).cast("double").alias("auc"))
 
 
 def class_report(predictions: DataFrame) -> DataFrame:
@@ -135,23 +124,19 @@ def rate_scores(test: DataFrame, rates: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0))
 
 
-def place_modes(train: DataFrame, key: str = "LocationDescription", target: str = "FBICode") -> DataFrame:
-    """Most frequent target per key value on training rows; ties go to the smaller target."""
-    counts = train.groupBy(key, target).agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy(key).agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col(target).alias("t"))).alias("b"))
-    return best.select(key, F.col("b.t").alias("mode"))
-
-
-def overall_mode(train: DataFrame, target: str = "FBICode"):
-    """The most frequent target over all training rows (ties to the smaller), as a scalar column."""
-    counts = train.groupBy(target).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col(target).alias("t")))["t"]).scalar()
+def _most_frequent(target: str) -> Column:
+    """The target with the highest count ``n``; ties go to the smaller."""
+    return F.min(F.struct((-F.col("n")).alias("neg"), F.col(target).alias("t")))["t"]
 
 
 def mode_predictions(test: DataFrame, train: DataFrame, key: str = "LocationDescription", target: str = "FBICode") -> DataFrame:
-    """Predict each test row's target as its key's training mode, else the overall mode."""
-    modes = checked_broadcast(place_modes(train, key, target))
-    joined = test.join(modes, key, "left")
-    return joined.select(
-        F.col(target).alias("label"), F.coalesce(F.col("mode"), overall_mode(train, target)).alias("prediction")
+    """Predict each test row's target as its key's training mode, else the overall mode.
+
+    Both modes come from one stored count per key and target.
+    """
+    counts = cut_lineage(train.groupBy(key, target).agg(F.count(F.lit(1)).alias("n")))
+    modes = checked_broadcast(counts.groupBy(key).agg(_most_frequent(target).alias("mode")))
+    overall = counts.groupBy(target).agg(F.sum("n").alias("n")).agg(_most_frequent(target)).scalar()
+    return test.join(modes, key, "left").select(
+        F.col(target).alias("label"), F.coalesce(F.col("mode"), overall).alias("prediction")
     )

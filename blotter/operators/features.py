@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import arrest_label, md5_bucket
+from blotter.session import cut_lineage
 
 # Columns a row needs (all non-null) to enter the tree models.
 TREE_COLUMNS = (
@@ -75,17 +76,16 @@ def with_indexes(
     """Add ``idx_<feature>`` for each feature; a value unseen in train gets the
     feature's number of train values (``sizes``).
 
-    The index table holds one row per training value of each feature; when its
-    counted size is under ``max_broadcast_rows`` it is broadcast, so the example
-    rows are joined in place without a shuffle.
+    Each feature whose counted vocabulary has at most ``max_broadcast_rows`` values is
+    broadcast, whatever the size of the others, so the example rows are joined in place
+    and a feature with few values is never shuffled on them.
     """
-    small = sum(sizes.values()) <= max_broadcast_rows
     out = sided
     for f in features:
         lookup = indexes.filter(F.col("feature") == f).select(
             F.col("value").alias(f"__v_{f}"), F.col("idx").alias(f"__i_{f}")
         )
-        lookup = F.broadcast(lookup) if small else lookup
+        lookup = F.broadcast(lookup) if sizes.get(f, 0) <= max_broadcast_rows else lookup
         out = out.join(lookup, F.col(f) == F.col(f"__v_{f}"), "left")
         out = out.withColumn(f"idx_{f}", F.coalesce(F.col(f"__i_{f}"), F.lit(sizes.get(f, 0))))
         out = out.drop(f"__v_{f}", f"__i_{f}")
@@ -106,3 +106,19 @@ def offence_examples(indexed: DataFrame) -> DataFrame:
     """All rows; label is the frequency index of the offence code, never a feature."""
     labelled = indexed.withColumn("label", F.col("idx_FBICode").cast("double"))
     return labelled.withColumn("features", _as_double_array(OFFENCE_FEATURES))
+
+
+def labelled_examples(valid: DataFrame, label: str, numbers: tuple[str, ...], texts: tuple[str, ...]) -> DataFrame:
+    """``ID``, ``side``, ``label`` and ``features`` for any text label and columns.
+
+    Rows with a null in a chosen column are left out. The label and the text columns are
+    numbered by their frequency on the training side. The label is never a feature, also
+    if it is listed among the columns.
+    """
+    numbers, texts = (tuple(c for c in chosen if c != label) for chosen in (numbers, texts))
+    indexed = tuple(dict.fromkeys((label, *texts)))
+    rows = with_side(valid.dropna(subset=[*indexed, *numbers]))
+    indexes = cut_lineage(category_indexes(rows, indexed))
+    numbered = with_indexes(rows, indexes, vocabulary_sizes(indexes), indexed)
+    features = _as_double_array((*numbers, *(f"idx_{c}" for c in texts)))
+    return numbered.select("ID", "side", F.col(f"idx_{label}").cast("double").alias("label"), features.alias("features"))

@@ -58,6 +58,24 @@ def with_global_position(
     )
 
 
+def with_total_before(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows that come earlier in ``order``.
+
+    Meant for tables already counted down to one row per key. As above, one row per
+    partition carries the totals from range to range.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id()))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(_PART).agg(F.sum(value).alias("__sum"))
+    offsets = sums.select(_PART, F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias(_OFFSET))
+    inside = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.join(F.broadcast(offsets), _PART)
+        .withColumn(name, F.col(_OFFSET) + F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .drop(_PART, _OFFSET)
+    )
+
+
 def top_rows(df: DataFrame, order: list[Column], k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import md5_hex, to_double
+from blotter.operators.dimensions import checked_broadcast
 from blotter.operators.lookups import encode_class, encode_location
 from blotter.operators.ordering import with_global_position
 from blotter.sources.extracts import complete_lines, files_in_order
@@ -94,11 +95,15 @@ def exact_split(rows: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: i
 def first_batch(rows: DataFrame, n: int = 50000) -> DataFrame:
     """The first n rows by file name, then line number.
 
-    Rows are numbered by the distributed global position and filtered, so no
-    task gathers n rows from every partition as a take-ordered merge would.
+    Rows are counted per file; files that fit are taken whole, and only the file in which
+    the batch ends is put in order.
     """
-    numbered = with_global_position(rows, [F.col("file_name"), F.col("line_no")], name="__pos")
-    return numbered.filter(F.col("__pos") <= n).drop("__pos")
+    until = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    files = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("__n")).withColumn("__end", F.sum("__n").over(until))
+    placed = rows.join(checked_broadcast(files.where(F.col("__end") - F.col("__n") < n)), "file_name")
+    cut = with_global_position(placed.where(F.col("__end") > n), [F.col("line_no")], name="__pos")
+    cut = cut.where(F.col("__end") - F.col("__n") + F.col("__pos") <= n)
+    return placed.where(F.col("__end") <= n).select(rows.columns).union(cut.select(rows.columns))
 
 
 def onehot(label: Column, classes: int = NUM_CLASSES) -> Column:

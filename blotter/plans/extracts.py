@@ -28,21 +28,21 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_lines")
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _training_rows(spark: SparkSession, data_dir: str, classes: DataFrame | None = None) -> DataFrame:
     return T.training_rows(
         _lines(spark, data_dir),
         read_table(spark, data_dir, "location_vocab"),
-        read_table(spark, data_dir, "offence_classes"),
+        read_table(spark, data_dir, "offence_classes") if classes is None else classes,
     )
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed training rows, checkpointed once.
+def training_table(spark: SparkSession, data_dir: str, classes: DataFrame | None = None) -> DataFrame:
+    """The keyed training rows, checkpointed once; ``classes`` replaces the table of offence classes.
 
     The stored copy cuts the lineage: the split, scaling and training steps
     re-read it instead of re-parsing the raw text for every pass.
     """
-    return cut_lineage(_training_rows(spark, data_dir))
+    return cut_lineage(_training_rows(spark, data_dir, classes))
 
 
 # --- SQL statement of parsed lines -----------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions import arrest_label
+from blotter.functions import arrest_label, hour_of_day
 from blotter.operators import evaluation as E
 from blotter.operators import features as FT
 from blotter.operators import reports
@@ -147,6 +147,49 @@ FROM indexed
 """
 
 
+def labelled_examples(
+    spark: SparkSession,
+    data_dir: str,
+    label: str = "Domestic",
+    numbers: tuple[str, ...] = ("Year", "Day", "Month", "Hour"),
+    texts: tuple[str, ...] = ("LocationDescription", "CommunityArea", "Ward", "FBICode"),
+) -> DataFrame:
+    """Examples for a chosen text label from chosen number and text columns."""
+    valid = reports.enrich(reports.valid(read_reports(spark, data_dir)))
+    return FT.labelled_examples(valid.withColumn("Hour", hour_of_day("Date")), label, numbers, texts)
+
+
+_TEXTS = ("Domestic", "LocationDescription", "CommunityArea", "Ward", "FBICode")
+_COUNTED = " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS value FROM whole WHERE side = 'train'" for c in _TEXTS)
+_NUMBERED = ", ".join(
+    f"coalesce(i_{c}.idx, (SELECT count(*) FROM numbers WHERE feature = '{c}')) AS n_{c}" for c in _TEXTS
+)
+_LOOKUPS = " ".join(
+    f"LEFT JOIN numbers i_{c} ON i_{c}.feature = '{c}' AND i_{c}.value = w.{c}" for c in _TEXTS
+)
+
+LABELLED_EXAMPLES_SQL = REPORTS_CTE_SQL + f"""
+, timed AS (
+  SELECT *, CASE WHEN regexp_full_match(substr(Date, 12, 2), '0[1-9]|1[0-2]') AND right(Date, 2) IN ('AM', 'PM')
+                 THEN CAST(substr(Date, 12, 2) AS INTEGER) % 12 + CASE right(Date, 2) WHEN 'PM' THEN 12 ELSE 0 END
+            END AS Hour
+  FROM valid
+), whole AS (
+  SELECT *, CASE WHEN CAST('0x' || substr(md5('6:' || ID), 1, 8) AS BIGINT) % 100 < 80 THEN 'train' ELSE 'test' END AS side
+  FROM timed
+  WHERE Year IS NOT NULL AND Hour IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in _TEXTS)}
+), numbers AS (
+  SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value) - 1 AS idx
+  FROM ({_COUNTED}) GROUP BY feature, value
+), numbered AS (
+  SELECT w.*, {_NUMBERED} FROM whole w {_LOOKUPS}
+)
+SELECT ID, side, CAST(n_Domestic AS DOUBLE) AS label,
+       [Year, Day, Month, Hour, n_LocationDescription, n_CommunityArea, n_Ward, n_FBICode]::DOUBLE[] AS features
+FROM numbered
+"""
+
+
 # --- frequency-rule predictors and their metrics ---------------------------------------------
 
 def _arrest_rows(spark: SparkSession, data_dir: str) -> DataFrame:

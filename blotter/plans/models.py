@@ -8,6 +8,8 @@ nearest its own centre, falling loss).
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from blotter.operators import features as FT
 from blotter.operators import reports
 from blotter.plans.extracts import training_table
 from blotter.operators import training_rows as T
-from blotter.session import cut_lineage
+from blotter.session import cut_lineage, new_run_folder
 from blotter.plans.features import indexed_tree_input
 from blotter.sources.tables import REPORT_COLUMNS, read_reports, read_table
 
@@ -32,24 +34,36 @@ def _categories(sizes: dict[str, int], features: tuple[str, ...]) -> dict[str, i
     return {f"idx_{f}": sizes.get(f, 0) + 1 for f in FT.INDEXED_FEATURES if f"idx_{f}" in features}
 
 
-def _fit(spark: SparkSession, data_dir: str, task: str, kind: str) -> trees.FittedModel:
+def _fit(
+    spark: SparkSession, data_dir: str, task: str, kind: str,
+    num_trees: int = trees.NUM_TREES, max_depth: int = trees.MAX_DEPTH,
+) -> trees.FittedModel:
     indexed, _, sizes = indexed_tree_input(spark, data_dir)
     if task == "arrest":
         examples, features = FT.arrest_examples(indexed), FT.ARREST_FEATURES
     else:
         examples, features = FT.offence_examples(indexed), FT.OFFENCE_FEATURES
-    return trees.fit(examples, features, _categories(sizes, features), kind=kind)
+    categories = _categories(sizes, features)
+    return trees.fit(examples, features, categories, kind=kind, num_trees=num_trees, max_depth=max_depth)
+
+
+def _write_importances(fitted: trees.FittedModel, names: tuple[str, ...], report_dir: str | None) -> None:
+    spark = fitted.test.sparkSession
+    rows = spark.createDataFrame(trees.importances(fitted, names), "position int, feature string, importance double")
+    rows.write.parquet(f"{report_dir or new_run_folder(spark, 'forest_report')}/importances")
+
+
+def _write_rules(fitted: trees.FittedModel, names: tuple[str, ...], report_dir: str | None) -> None:
+    report_dir = report_dir or new_run_folder(fitted.test.sparkSession, "tree_report")
+    trees.tree_nodes(fitted, names).write.parquet(f"{report_dir}/rules")
 
 
 def _arrest_metrics(fitted: trees.FittedModel, with_errors: bool) -> DataFrame:
     scored = cut_lineage(trees.binary_predictions(fitted).select("label", "score", "prediction"))
     auc = E.roc_auc(scored).withColumnRenamed("auc", "roc_auc")
-    parts = [E.metrics_table(auc), E.metrics_table(E.accuracy_columns(scored))]
+    out = E.metrics_table(auc).unionByName(E.metrics_table(E.accuracy_columns(scored)))
     if with_errors:
-        parts.append(E.metrics_table(E.error_counts(scored).drop("test_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(E.metrics_table(E.error_counts(scored).drop("test_rows")))
     return out
 
 
@@ -60,24 +74,80 @@ def _offence_metrics(fitted: trees.FittedModel) -> DataFrame:
     )
 
 
-def arrest_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """20-tree forest for arrest: test ROC AUC, accuracy, majority share, FP and FN."""
-    return _arrest_metrics(_fit(spark, data_dir, "arrest", "forest"), with_errors=True)
-
-
-def offence_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """20-tree forest for the offence index: test weighted F1, accuracy, majority share."""
-    return _offence_metrics(_fit(spark, data_dir, "offence", "forest"))
-
-
-def arrest_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decision tree for arrest: test ROC AUC, accuracy, majority share."""
-    return _arrest_metrics(_fit(spark, data_dir, "arrest", "tree"), with_errors=False)
+def arrest_forest(
+    spark: SparkSession, data_dir: str, num_trees: int = trees.NUM_TREES, max_depth: int = trees.MAX_DEPTH,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Forest for arrest: test ROC AUC, accuracy, majority share, FP and FN.
+
+    The same forest's importances are written to ``importances`` under ``report_dir`` (by
+    default a new folder of the run).
+    """
+    fitted = _fit(spark, data_dir, "arrest", "forest", num_trees, max_depth)
+    _write_importances(fitted, ARREST_NAMES, report_dir)
+    return _arrest_metrics(fitted, with_errors=True)
+
+
+def offence_forest(
+    spark: SparkSession, data_dir: str, num_trees: int = trees.NUM_TREES, max_depth: int = trees.MAX_DEPTH,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Forest for the offence index: test weighted F1, accuracy, majority share; importances
+    are written as by ``arrest_forest``."""
+    fitted = _fit(spark, data_dir, "offence", "forest", num_trees, max_depth)
+    _write_importances(fitted, OFFENCE_NAMES, report_dir)
+    return _offence_metrics(fitted)
+
+
+def arrest_tree(
+    spark: SparkSession, data_dir: str, max_depth: int = trees.MAX_DEPTH, report_dir: str | None = None
+) -> DataFrame:
+    """One decision tree for arrest: test ROC AUC, accuracy, majority share.
+
+    The same tree's splits and leaves are written to ``rules`` under ``report_dir`` (by
+    default a new folder of the run).
+    """
+    fitted = _fit(spark, data_dir, "arrest", "tree", max_depth=max_depth)
+    _write_rules(fitted, ARREST_NAMES, report_dir)
+    return _arrest_metrics(fitted, with_errors=False)
+
+
+def offence_tree(
+    spark: SparkSession, data_dir: str, max_depth: int = trees.MAX_DEPTH, report_dir: str | None = None
+) -> DataFrame:
+    """One decision tree for the offence index: test weighted F1, accuracy, majority share;
+    rules are written as by ``arrest_tree``."""
+    fitted = _fit(spark, data_dir, "offence", "tree", max_depth=max_depth)
+    _write_rules(fitted, OFFENCE_NAMES, report_dir)
+    return _offence_metrics(fitted)
+
+
+def arrest_forest_search(
+    spark: SparkSession, data_dir: str, tree_counts: tuple[int, ...] = (10, 20), depths: tuple[int, ...] = (5, 10)
+) -> DataFrame:
+    """Choose the arrest forest's size on held-out training rows.
+
+    Every pair of tree count and depth is fitted on four fifths of the training rows and
+    scored on the rest. The best pair is fitted again on all of them; only that forest
+    sees the test rows.
+    """
+    indexed, _, sizes = indexed_tree_input(spark, data_dir)
+    examples = cut_lineage(FT.arrest_examples(indexed))
+    categories = _categories(sizes, FT.ARREST_FEATURES)
+    fit_side = F.when(F.col("bucket") < FT.TRAIN_BUCKETS * 4 // 5, "train").otherwise("test")
+    tuning = examples.where(F.col("side") == "train").withColumn("side", fit_side)
 
+    def auc(rows: DataFrame, size: tuple[int, int]) -> float | None:
+        fitted = trees.fit(rows, FT.ARREST_FEATURES, categories, num_trees=size[0], max_depth=size[1])
+        return E.roc_auc(trees.binary_predictions(fitted)).first()["auc"]
 
-def offence_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decision tree for the offence index: test weighted F1, accuracy, majority share."""
-    return _offence_metrics(_fit(spark, data_dir, "offence", "tree"))
+    held_out = tuning.where(F.col("side") == "test").count()
+    found = {size: auc(tuning, size) for size in product(tree_counts, depths)}
+    best = min(found, key=lambda size: (found[size] is None, -(found[size] or 0.0), size))
+    rows = [(*size, held_out, found[size], size == best, auc(examples, size) if size == best else None) for size in found]
+    return spark.createDataFrame(
+        rows, "trees int, max_depth int, validation_rows long, validation_auc double, chosen boolean, test_auc double"
+    )
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,11 +226,21 @@ def _network(spark: SparkSession, data_dir: str):
     return network.fit_network(rows, layers=network.layers_for(classes))
 
 
-def offence_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def _write_confusion(scored: DataFrame, report_dir: str | None) -> None:
+    report_dir = report_dir or new_run_folder(scored.sparkSession, "network_report")
+    E.confusion_counts(scored).write.parquet(f"{report_dir}/confusion")
+
+
+def offence_network(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Feed-forward network on the standardized training file: test accuracy, majority
-    share and macro precision, recall and F1."""
+    share and macro precision, recall and F1.
+
+    Test rows per true and predicted class are written to ``confusion`` under
+    ``report_dir`` (by default a new folder of the run).
+    """
     _, test = _network(spark, data_dir)
     scored = cut_lineage(test.select("label", "prediction"))
+    _write_confusion(scored, report_dir)
     report = E.class_report(scored)
     macro = report.agg(
         F.avg("precision").alias("macro_precision"),
@@ -170,6 +250,26 @@ def offence_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.metrics_table(E.accuracy_columns(scored)).unionByName(E.metrics_table(macro))
 
 
+def offence_network_five(
+    spark: SparkSession, data_dir: str, codes: tuple[str, ...] = ("06", "08B", "14", "18", "26"),
+    report_dir: str | None = None,
+) -> DataFrame:
+    """The network for a chosen list of offence codes: quality on test rows per code.
+
+    Confusion counts are written as by ``offence_network``.
+    """
+    classes = spark.createDataFrame(list(zip(codes, range(len(codes)))), "FBICode string, class_id long")
+    rows = T.standardize(T.exact_split(training_table(spark, data_dir, classes)), classes=len(codes))
+    _, test = network.fit_network(rows, layers=network.layers_for(len(codes)))
+    scored = cut_lineage(test.select("label", "prediction"))
+    _write_confusion(scored, report_dir)
+    report = cut_lineage(E.class_report(scored).withColumnRenamed("code", "class_id"))
+    figures = [F.coalesce(c, F.lit(0)).alias(c) for c in ("support", "predicted", "correct")]
+    figures += [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")]
+    accuracy = report.agg(F.max("accuracy")).scalar().alias("accuracy")
+    return classes.join(report, "class_id", "left").select(F.col("FBICode").alias("code"), "class_id", *figures, accuracy)
+
+
 def network_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows per true and predicted class of the offence network."""
     _, test = _network(spark, data_dir)

@@ -31,6 +31,11 @@ from blotter.operators import reports
 from blotter.operators.training_rows import training_rows
 from blotter.sources.tables import REPORT_COLUMNS, union_by_name
 
+#: New files that one micro-batch takes from each table at most.
+FILES_PER_BATCH = 1000
+#: Files that one micro-batch of reports writes for a year at most.
+FILES_PER_YEAR = 8
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -39,7 +44,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def read_table_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet table as a file stream, ``files_per_batch`` new files per micro-batch.
 
     A table stored as a single file is streamed from its folder with a file-name
@@ -53,19 +58,23 @@ def read_table_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def report_stream(spark: SparkSession, paths: list[str]) -> DataFrame:
+def report_stream(spark: SparkSession, paths: list[str], files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Report rows of several extract tables as one stream, columns matched by name."""
-    return union_by_name([read_table_stream(spark, p) for p in paths], REPORT_COLUMNS)
+    return union_by_name([read_table_stream(spark, p, files_per_batch) for p in paths], REPORT_COLUMNS)
 
 
-def load_stream(spark: SparkSession, paths: list[str], out: str, checkpoint: str):
+def load_stream(
+    spark: SparkSession, paths: list[str], out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+):
     """Start appending enriched report rows to ``out``, partitioned by year.
 
-    Runs until the input present at start is consumed, then stops.
+    Runs until the input present at start is consumed, then stops. Rows of a year are
+    brought together before they are written, in a few parts so that no year is one task.
     """
-    enriched = reports.enrich(report_stream(spark, paths))
+    enriched = reports.enrich(report_stream(spark, paths, files_per_batch))
     return (
-        enriched.writeStream.format("parquet")
+        enriched.repartition("Year", F.pmod(F.xxhash64("ID"), F.lit(FILES_PER_YEAR)))
+        .writeStream.format("parquet")
         .partitionBy("Year")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -73,9 +82,11 @@ def load_stream(spark: SparkSession, paths: list[str], out: str, checkpoint: str
     )
 
 
-def district_month_stream(spark: SparkSession, paths: list[str], out: str, checkpoint: str):
+def district_month_stream(
+    spark: SparkSession, paths: list[str], out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+):
     """Start keeping valid incidents per district-month-year key, snapshotted to ``out``."""
-    valid = reports.enrich(reports.valid(report_stream(spark, paths)))
+    valid = reports.enrich(reports.valid(report_stream(spark, paths, files_per_batch)))
     counts = valid.groupBy(F.col("DistrictMonth").alias("district_month")).agg(
         F.count("Year").alias("incidents")
     )
@@ -94,7 +105,7 @@ def district_month_stream(spark: SparkSession, paths: list[str], out: str, check
 
 def ingest_stream(
     spark: SparkSession, lines_path: str, location_vocab: DataFrame, offence_classes: DataFrame,
-    out: str, checkpoint: str,
+    out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
 ):
     """Start parsing raw extract lines as they arrive; per batch, write the kept
     training lines, the headers seen and the file names seen under the batch id."""
@@ -114,7 +125,7 @@ def ingest_stream(
         batch.select("file_name").distinct().write.parquet(attempt_folder(f"{out}/files", batch_id))
 
     return (
-        read_table_stream(spark, lines_path)
+        read_table_stream(spark, lines_path, files_per_batch)
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from blotter.operators import training_rows as T
 from blotter.plans import extracts as X
 from tests.helpers import assert_same_rows
 
@@ -38,3 +39,10 @@ def test_training_file_reports_ingest(spark, sf001):
         X.INGEST_COUNTS_SQL,
         sf001,
     )
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 4, 9])
+def test_first_batch_ends_inside_or_between_files(spark, n):
+    keys = [("b", 2), ("a", 1), ("b", 1), ("a", 7), ("b", 5)]
+    rows = spark.createDataFrame(keys, "file_name string, line_no long")
+    assert sorted(tuple(r) for r in T.first_batch(rows, n).collect()) == sorted(keys)[:n]

@@ -147,3 +147,28 @@ def test_converged_centres_are_means_of_their_rows(spark, sf001):
     for k, centre in enumerate(model.clusterCenters()):
         for value, name in zip(centre, ("lat", "lon", "month")):
             assert math.isclose(value, means[k][name], rel_tol=1e-6)
+
+
+def test_reports_come_from_the_fit_that_is_measured(spark, sf001, tmp_path):
+    M.arrest_tree(spark, sf001, max_depth=2, report_dir=str(tmp_path / "tree"))
+    assert spark.read.parquet(str(tmp_path / "tree/rules")).count() <= 7
+    M.arrest_forest(spark, sf001, num_trees=2, report_dir=str(tmp_path / "forest"))
+    total = spark.read.parquet(str(tmp_path / "forest/importances")).agg({"importance": "sum"}).first()[0]
+    assert math.isclose(total, 1.0, abs_tol=1e-6)
+
+
+def test_five_class_network_reports_every_code(spark, sf001, tmp_path):
+    rows = M.offence_network_five(spark, sf001, report_dir=str(tmp_path / "network")).collect()
+    assert {r["code"] for r in rows} == {"06", "08B", "14", "18", "26"}
+    support = sum(r["support"] for r in rows)
+    assert support == sum(r["predicted"] for r in rows) > 0
+    assert math.isclose(rows[0]["accuracy"], sum(r["correct"] for r in rows) / support)
+    assert spark.read.parquet(str(tmp_path / "network/confusion")).agg({"rows": "sum"}).first()[0] == support
+
+
+def test_forest_search_chooses_on_held_out_rows(spark, sf0001):
+    rows = M.arrest_forest_search(spark, sf0001, tree_counts=(2, 4), depths=(2, 3)).collect()
+    assert len(rows) == 4
+    (chosen,) = [r for r in rows if r["chosen"]]
+    assert chosen["validation_auc"] == max(r["validation_auc"] for r in rows)
+    assert [r["test_auc"] is not None for r in rows] == [r["chosen"] for r in rows]

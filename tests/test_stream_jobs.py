@@ -48,7 +48,7 @@ def test_load_stream_stopped_after_first_batch_resumes_exactly_once(spark, odd):
         paths.append(path)
     out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
 
-    first = streaming.load_stream(spark, paths, out, ck)
+    first = streaming.load_stream(spark, paths, out, ck, files_per_batch=1)
     deadline = time.time() + 120
     while (first.lastProgress is None or first.lastProgress["batchId"] < 0) and time.time() < deadline:
         time.sleep(0.2)
@@ -92,6 +92,7 @@ def test_lines_wait_for_their_header(spark, sf0001, tmp_path):
     streaming.ingest_stream(
         spark, str(tmp_path / "report_lines.parquet"), read_table(spark, sf0001, "location_vocab"),
         read_table(spark, sf0001, "offence_classes"), str(tmp_path / "out"), str(tmp_path / "checkpoint"),
+        files_per_batch=1,
     ).awaitTermination()
     kept = streaming.read_batches(spark, str(tmp_path / "out/kept"))
     assert kept.count() == X.network_training_file(spark, sf0001).count() > 0
