@@ -25,7 +25,8 @@ MAX_DEPTH = 5
 SEED = 6
 # Every split considers all seven features (the offence code dominates, and random
 # subsets mostly hide it), and a split must gain at least this much impurity, so
-# trees stop carving noise out of date parts and small places.
+# trees stop carving noise out of date parts and small places. Both were the best of
+# four settings on held-out training rows.
 FEATURE_SUBSET = "all"
 MIN_INFO_GAIN = 0.002
 

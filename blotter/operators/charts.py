@@ -8,12 +8,13 @@ point count is too large to draw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import grid_cell, offence_series, to_double
 from blotter.operators.counts import yearly_counts
 from blotter.operators.ordering import with_global_position
+from blotter.session import cut_lineage
 
 
 def offence_points(valid: DataFrame, code: str = "16") -> DataFrame:
@@ -54,8 +55,9 @@ def yearly_series(valid: DataFrame, code: str | None = None) -> DataFrame:
     return ranked.select(F.col("position").cast("int"), "year", "thousands")
 
 
-def density_grid(valid: DataFrame, cells_per_degree: int = 100) -> DataFrame:
-    """Rows per offence code and map grid cell (cell = floor(coordinate x cells per degree))."""
+def density_grid(valid: DataFrame, cells_per_degree: int = 100, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per offence code and map grid cell (cell = floor(coordinate x cells per degree)),
+    counted apart for each value of the columns ``by``."""
     lat, lon = to_double("Latitude"), to_double("Longitude")
     return (
         valid.filter(lon.isNotNull() & F.col("FBICode").isNotNull())
@@ -63,6 +65,35 @@ def density_grid(valid: DataFrame, cells_per_degree: int = 100) -> DataFrame:
             "FBICode",
             grid_cell(lat, cells_per_degree).alias("lat_cell"),
             grid_cell(lon, cells_per_degree).alias("lon_cell"),
+            *by,
         )
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
+
+
+def hotspot_hit_rate(valid: DataFrame, one_in: int = 10) -> DataFrame:
+    """How many incidents of a year fall into the offence's busiest cells of all years before.
+
+    One cell in ``one_in``, rounded up, is predicted. Ranking runs over the map cells of one
+    offence and year, whose number the city bounds.
+    """
+    cells = cut_lineage(density_grid(valid.where(F.col("Year").isNotNull()), by=("Year",)))
+    targets = cells.select("FBICode", F.col("Year").alias("year_to")).distinct()
+    before, within = F.col("Year") < F.col("year_to"), F.col("Year") == F.col("year_to")
+    history = (
+        cells.join(targets, "FBICode")
+        .where(before | within)
+        .groupBy("FBICode", "year_to", "lat_cell", "lon_cell")
+        .agg(F.sum(F.when(before, F.col("incidents"))).alias("past"), F.sum(F.when(within, F.col("incidents"))).alias("now"))
+    )
+    each = Window.partitionBy("FBICode", "year_to")
+    busiest = each.orderBy(F.col("past").desc_nulls_last(), "lat_cell", "lon_cell")
+    ranked = history.withColumn("rank", F.row_number().over(busiest)).withColumn("past_cells", F.count("past").over(each))
+    ranked = ranked.withColumn("predicted_cells", F.ceil(F.col("past_cells") / one_in))
+    hits = F.coalesce(F.sum(F.when(F.col("rank") <= F.col("predicted_cells"), F.col("now"))), F.lit(0))
+    return (
+        ranked.where("past_cells > 0")
+        .groupBy("FBICode", F.col("year_to").alias("year"), "past_cells", "predicted_cells")
+        .agg(F.sum("now").alias("incidents"), hits.alias("hits"))
+        .withColumn("hit_rate", F.col("hits") / F.col("incidents"))
+    )

@@ -426,3 +426,31 @@ SELECT FBICode, CAST(floor(lat * 100.0) AS BIGINT) AS lat_cell,
 FROM valid WHERE lon IS NOT NULL AND FBICode IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def hotspot_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each offence's busiest past map cells foretell where it happens next year."""
+    return charts.hotspot_hit_rate(_valid(spark, data_dir))
+
+
+HOTSPOT_HIT_RATE_SQL = REPORTS_CTE_SQL + """
+, placed AS (
+  SELECT FBICode, Year AS y, floor(lat * 100.0) AS a, floor(lon * 100.0) AS o
+  FROM valid WHERE lon IS NOT NULL AND FBICode IS NOT NULL AND Year IS NOT NULL
+), years AS (
+  SELECT FBICode, y AS target, count(*) AS incidents FROM placed GROUP BY 1, 2
+), past AS (
+  SELECT p.FBICode, target, a, o,
+         row_number() OVER (PARTITION BY p.FBICode, target ORDER BY count(*) DESC, a, o) AS place,
+         count(*) OVER (PARTITION BY p.FBICode, target) AS cells
+  FROM placed p JOIN years t ON p.FBICode = t.FBICode AND p.y < t.target GROUP BY 1, 2, 3, 4
+), hit AS (
+  SELECT q.FBICode, target, count(*) AS hits
+  FROM past q JOIN placed p ON p.FBICode = q.FBICode AND p.y = q.target AND p.a = q.a AND p.o = q.o
+  WHERE place <= (cells + 9) // 10 GROUP BY 1, 2
+)
+SELECT t.FBICode, t.target AS year, c.cells AS past_cells, (c.cells + 9) // 10 AS predicted_cells, t.incidents,
+       coalesce(h.hits, 0) AS hits, coalesce(h.hits, 0) / t.incidents AS hit_rate
+FROM years t JOIN (SELECT DISTINCT FBICode, target, cells FROM past) c USING (FBICode, target)
+LEFT JOIN hit h USING (FBICode, target)
+"""

@@ -32,6 +32,7 @@ CASES = [
     (R.yearly_series, R.YEARLY_SERIES_SQL),
     (R.arrest_bars, R.ARREST_BARS_SQL),
     (R.offence_density_grid, R.OFFENCE_DENSITY_GRID_SQL),
+    (R.hotspot_hit_rate, R.HOTSPOT_HIT_RATE_SQL),
 ]
 
 
