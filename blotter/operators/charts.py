@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import grid_cell, offence_series, to_double
 from blotter.operators.counts import yearly_counts
+from blotter.operators.links import components
 from blotter.operators.ordering import with_global_position
 from blotter.session import cut_lineage
 
@@ -97,3 +98,29 @@ def hotspot_hit_rate(valid: DataFrame, one_in: int = 10) -> DataFrame:
         .agg(F.sum("now").alias("incidents"), hits.alias("hits"))
         .withColumn("hit_rate", F.col("hits") / F.col("incidents"))
     )
+
+
+def hotspots(valid: DataFrame, times: float = 3.0) -> DataFrame:
+    """Connected areas of the map where an offence is unusually frequent.
+
+    A cell is hot if it holds at least ``times`` the offence's mean over the cells where it
+    occurs. Hot cells that touch at a side or a corner are one hotspot, named by its smallest
+    cell.
+    """
+    cells = cut_lineage(density_grid(valid))
+    totals = cells.groupBy("FBICode").agg(F.sum("incidents").alias("total"), F.count("*").alias("occupied"))
+    hot = cells.join(totals, "FBICode").where(F.col("incidents") * F.col("occupied") >= times * F.col("total"))
+    hot = cut_lineage(hot.withColumn("cell", F.struct("FBICode", "lat_cell", "lon_cell")))
+    # Half of the eight neighbours; the other half are the same pairs from the other side.
+    around = [
+        F.struct("FBICode", (F.col("lat_cell") + up).alias("lat_cell"), (F.col("lon_cell") + right).alias("lon_cell"))
+        for up, right in ((0, 1), (1, -1), (1, 0), (1, 1))
+    ]
+    pairs = hot.select(F.col("cell").alias("a"), F.explode(F.array(*around)).alias("b"))
+    found = components(pairs.join(hot.select(F.col("cell").alias("b")), "b"))
+    return (
+        hot.join(found, F.col("cell") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "cell").alias("first"), "total")
+        .agg(F.count("*").alias("cells"), F.sum("incidents").alias("incidents"))
+        .select("first.*", "cells", "incidents", (F.col("incidents") / F.col("total")).alias("share"))
+    )

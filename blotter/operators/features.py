@@ -30,12 +30,13 @@ ARREST_FEATURES = ("Year", "Day", "Month", "idx_LocationDescription", "idx_Commu
 OFFENCE_FEATURES = ("Year", "Day", "Month", "idx_LocationDescription", "idx_CommunityArea", "idx_Arrest", "idx_Ward")
 
 
-def tree_input(valid: DataFrame, subset: tuple[str, ...] = TREE_COLUMNS) -> DataFrame:
-    """ID and the eleven model columns of valid rows where none of ``subset`` is null."""
+def tree_input(valid: DataFrame, subset: tuple[str, ...] = TREE_COLUMNS, also: tuple[str, ...] = ()) -> DataFrame:
+    """ID, the eleven model columns and those of ``also``, of valid rows where none of
+    ``subset`` is null."""
     complete = F.lit(True)
     for c in subset:
         complete = complete & F.col(c).isNotNull()
-    return valid.filter(complete).select("ID", *TREE_COLUMNS)
+    return valid.filter(complete).select("ID", *TREE_COLUMNS, *also)
 
 
 def with_side(df: DataFrame, key: str = "ID", seed: int = 6, train_buckets: int = TRAIN_BUCKETS) -> DataFrame:

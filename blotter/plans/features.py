@@ -19,15 +19,17 @@ from blotter.sources.tables import read_reports
 from blotter.plans.reports import REPORTS_CTE_SQL
 
 
-def sided_tree_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tree-input rows with their hash bucket and side."""
-    return FT.with_side(FT.tree_input(reports.enrich(reports.valid(read_reports(spark, data_dir)))))
+def sided_tree_input(spark: SparkSession, data_dir: str, also: tuple[str, ...] = ()) -> DataFrame:
+    """Tree-input rows with their hash bucket and side, and the columns of ``also``."""
+    return FT.with_side(FT.tree_input(reports.valid_enriched(read_reports(spark, data_dir)), also=also))
 
 
-def indexed_tree_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+def indexed_tree_input(
+    spark: SparkSession, data_dir: str, also: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """Sided tree input with frequency indexes, the (materialized) index table and the
     number of training values per feature."""
-    sided = sided_tree_input(spark, data_dir)
+    sided = sided_tree_input(spark, data_dir, also)
     indexes = cut_lineage(FT.category_indexes(sided))
     sizes = FT.vocabulary_sizes(indexes)
     return FT.with_indexes(sided, indexes, sizes), indexes, sizes

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from itertools import product
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,6 +151,43 @@ def arrest_forest_search(
     )
 
 
+def area_arrest_forests(
+    spark: SparkSession, data_dir: str, k: int = 3, num_trees: int = trees.NUM_TREES, max_depth: int = trees.MAX_DEPTH
+) -> DataFrame:
+    """An arrest forest for each of ``k`` areas of the city beside one for the whole city.
+
+    Areas are the clusters of the training rows' places. Each area's test rows are scored by
+    its own forest and by the citywide one; the shares of right predictions are null where
+    an area has no test rows.
+    """
+    indexed, _, sizes = indexed_tree_input(spark, data_dir, also=("lat", "lon"))
+    examples = cut_lineage(FT.arrest_examples(indexed).where(F.col("lon").isNotNull()))
+    # Rounds end when no centre moves, long before this limit.
+    areas, _ = clusters.fit_clusters(examples.where(F.col("side") == "train"), k, max_rounds=500, features=("lat", "lon"))
+    placed = areas.transform(VectorAssembler(inputCols=["lat", "lon"], outputCol="loc").transform(examples))
+    placed = cut_lineage(placed.drop("loc"))
+
+    def fit(rows: DataFrame) -> trees.FittedModel:
+        categories = _categories(sizes, FT.ARREST_FEATURES)
+        return trees.fit(rows, FT.ARREST_FEATURES, categories, num_trees=num_trees, max_depth=max_depth)
+
+    city, rows = fit(placed), []
+    for area, centre in enumerate(areas.clusterCenters()):
+        within = placed.where(F.col("cluster") == area)
+        own = fit(within)
+        by_city = city.model.transform(own.test).select("label", "vec", F.col("prediction").alias("city"))
+        right = lambda column: F.avg((F.col(column) == F.col("label")).cast("double"))
+        found = own.model.transform(by_city).agg(
+            F.count("*"), right("prediction"), right("city"), F.greatest(F.avg("label"), 1 - F.avg("label"))
+        ).first()
+        rows.append((area, *map(float, centre), within.where(F.col("side") == "train").count(), *found))
+    return spark.createDataFrame(
+        rows,
+        "area int, lat double, lon double, train_rows long, test_rows long, "
+        "area_accuracy double, city_accuracy double, majority_accuracy double",
+    )
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrest forest's importance per feature position."""
     fitted = _fit(spark, data_dir, "arrest", "forest")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import valid_location
-from blotter.operators import charts, counts, lookups, reports
+from blotter.operators import charts, counts, forecasts, lookups, reports
 from blotter.operators.dimensions import with_offence_names
 from blotter.operators.ordering import top_rows
 from blotter.session import new_run_folder
@@ -454,3 +454,34 @@ SELECT t.FBICode, t.target AS year, c.cells AS past_cells, (c.cells + 9) // 10 A
 FROM years t JOIN (SELECT DISTINCT FBICode, target, cells FROM past) c USING (FBICode, target)
 LEFT JOIN hit h USING (FBICode, target)
 """
+
+
+def offence_hotspots(spark: SparkSession, data_dir: str, times: float = 3.0) -> DataFrame:
+    """Connected map areas where an offence is at least ``times`` as frequent as on average."""
+    return charts.hotspots(_valid(spark, data_dir), times)
+
+
+OFFENCE_HOTSPOTS_SQL = REPORTS_CTE_SQL.replace("WITH", "WITH RECURSIVE", 1) + """
+, cells AS (
+  SELECT FBICode, CAST(floor(lat * 100.0) AS BIGINT) AS a, CAST(floor(lon * 100.0) AS BIGINT) AS o, count(*) AS n
+  FROM valid WHERE lon IS NOT NULL AND FBICode IS NOT NULL GROUP BY ALL
+), hot AS (
+  SELECT * FROM (SELECT *, sum(n) OVER (PARTITION BY FBICode) AS total, count(*) OVER (PARTITION BY FBICode) AS k FROM cells)
+  WHERE n * k >= 3 * total
+), reach AS (
+  SELECT FBICode, a, o, a AS a0, o AS o0 FROM hot
+  UNION
+  SELECT h.FBICode, h.a, h.o, r.a0, r.o0
+  FROM reach r JOIN hot h ON h.FBICode = r.FBICode AND abs(h.a - r.a) <= 1 AND abs(h.o - r.o) <= 1
+), owned AS (
+  SELECT FBICode, a, o, min((a0, o0)) AS first FROM reach GROUP BY ALL
+)
+SELECT FBICode, first[1] AS lat_cell, first[2] AS lon_cell, count(*) AS cells, CAST(sum(n) AS BIGINT) AS incidents,
+       CAST(sum(n) / any_value(total) AS DOUBLE) AS share
+FROM owned JOIN hot USING (FBICode, a, o) GROUP BY FBICode, first
+"""
+
+
+def district_day_forecast(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    """Expected and actual incidents of every district on every day of ``year``."""
+    return forecasts.district_days(_valid(spark, data_dir), year)

@@ -172,3 +172,12 @@ def test_forest_search_chooses_on_held_out_rows(spark, sf0001):
     (chosen,) = [r for r in rows if r["chosen"]]
     assert chosen["validation_auc"] == max(r["validation_auc"] for r in rows)
     assert [r["test_auc"] is not None for r in rows] == [r["chosen"] for r in rows]
+
+
+def test_area_forests_cover_all_examples(spark, sf001):
+    rows = M.area_arrest_forests(spark, sf001).collect()
+    sides = dict(P.arrest_examples(spark, sf001).groupBy("side").count().collect())
+    assert sorted(r.area for r in rows) == [0, 1, 2]
+    assert 0 < sum(r.train_rows for r in rows) <= sides["train"] and 0 < sum(r.test_rows for r in rows) <= sides["test"]
+    for r in rows:
+        assert 0 <= r.city_accuracy <= 1 and (r.test_rows < 1000 or r.area_accuracy > r.majority_accuracy)

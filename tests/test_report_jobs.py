@@ -2,8 +2,9 @@
 
 import pytest
 
+from blotter.operators import charts
 from blotter.plans import reports as R
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
     (R.load_reports, R.LOAD_REPORTS_SQL),
@@ -33,6 +34,7 @@ CASES = [
     (R.arrest_bars, R.ARREST_BARS_SQL),
     (R.offence_density_grid, R.OFFENCE_DENSITY_GRID_SQL),
     (R.hotspot_hit_rate, R.HOTSPOT_HIT_RATE_SQL),
+    (R.offence_hotspots, R.OFFENCE_HOTSPOTS_SQL),
 ]
 
 
@@ -41,3 +43,32 @@ CASES = [
 def test_job_matches_sql(spark, request, tables, job, sql):
     data_dir = request.getfixturevalue(tables)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_touching_hot_cells_are_one_hotspot(spark):
+    # A diagonal chain of five hot cells, one hot cell apart from it, and ordinary ones.
+    hot = [(40 + i, i) for i in range(5)] + [(60, 3)]
+    cells = [(a, o, 20) for a, o in hot] + [(80 + 2 * i, 0, 1) for i in range(40)]
+    rows = [("05", f"{41 + a / 100 + 0.005:.3f}", f"{o / 100 + 0.005:.3f}") for a, o, n in cells for _ in range(n)]
+    found = charts.hotspots(spark.createDataFrame(rows, "FBICode string, Latitude string, Longitude string"))
+    assert sorted((r.lat_cell, r.lon_cell, r.cells, r.incidents) for r in found.collect()) == [(4140, 0, 5, 100), (4160, 3, 1, 20)]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_forecast_covers_every_day_and_is_no_worse_than_a_constant(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = R.district_day_forecast(spark, data_dir).collect()
+    constant = """
+, by_day AS (
+  SELECT District, TRY_CAST(format('{:04d}-{:02d}-{:02d}', Year, Month, Day) AS DATE) AS day FROM valid WHERE Year IS NOT NULL
+), history AS (SELECT * FROM by_day WHERE day < DATE '2017-01-01')
+SELECT District, count(*) / (SELECT DATE '2017-01-01' - min(day) FROM history),
+       (SELECT count(*) FROM by_day d WHERE d.District = h.District AND year(day) = 2017)
+FROM history h GROUP BY District
+"""
+    flat = {d: (rate, n) for d, rate, n in duckdb_rows(R.REPORTS_CTE_SQL + constant, data_dir)[1]}
+    assert len(rows) == len({(r.district, r.day) for r in rows}) == 365 * len(flat)
+    assert sum(r.actual for r in rows) == sum(n for _, n in flat.values())
+    assert all(r.expected >= 0 for r in rows)
+    error = sum((r.expected - r.actual) ** 2 for r in rows)
+    assert error <= 1.05 * sum((flat[r.district][0] - r.actual) ** 2 for r in rows)
