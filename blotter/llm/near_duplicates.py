@@ -14,7 +14,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.text import hashes, map_rows, mixed, stored, windows
+from blotter.llm.text import hashes, map_rows, mixed, windows
+from blotter.operators.links import components
+from blotter.session import stored
 
 PLACES, BANDS = 128, 32
 #: Buckets up to this size are compared pair by pair; in larger ones everyone is compared
@@ -61,33 +63,6 @@ def bands(elements: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(``node``, ``component``) for links (``a``, ``b``): the least node that can be reached.
-
-    Each round ties every node's greater neighbours, then its lesser ones, to the least of
-    them; the number of rounds grows with the logarithm of the longest path.
-    """
-
-    def tied(edges: DataFrame, greater: bool) -> DataFrame:
-        both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a"))) if greater else edges
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        joined = both.join(least, "a")
-        if greater:
-            out = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        else:
-            out = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
-        return out.where("a > b").distinct()
-
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    last = None
-    while True:
-        edges = stored(tied(tied(edges, greater=True), greater=False), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == last:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        last = now
-
-
 def similar(a: Column, b: Column, percent: int) -> Column:
     """Whether two arrays of distinct values share ``percent`` of all their values."""
     common = F.size(F.array_intersect(a, b))
@@ -128,8 +103,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     hold. Documents with equal sets are taken as one from the start. In each band's bucket
     all are first compared with one of them; after that only pairs that are still in
     different components are. Two documents that share 80 per cent meet in about 13 of 32
-    buckets, so a link that a large bucket leaves out is found in others. Documents without words are linked with nothing. Rows with
-    the same ``doc_id`` are one document; other columns are ignored.
+    buckets, so a link that a large bucket leaves out is found in others. Documents without
+    words are linked with nothing. Rows with the same ``doc_id`` are one document; other
+    columns are ignored.
     """
     texts = docs.select("doc_id", "text")
 

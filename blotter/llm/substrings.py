@@ -15,7 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.text import hashes, map_rows, stored, windows, words
+from blotter.llm.text import hashes, map_rows, windows, words
+from blotter.session import stored
 
 
 def chosen_parts(codes: np.ndarray, size: int, length: int) -> tuple[np.ndarray, np.ndarray]:

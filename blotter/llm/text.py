@@ -14,8 +14,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import new_run_folder
-
 #: The word rule as a regular expression, for steps that stay in SQL.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -68,10 +66,3 @@ def map_rows(df: DataFrame, make: Callable[[dict], dict], schema: str) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a table under the session's shared checkpoint folder and read again."""
-    folder = new_run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
