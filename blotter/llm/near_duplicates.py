@@ -4,7 +4,8 @@ In a signature of m places every shingle puts a random number at each place of a
 permutation, one whole unit larger from step to step. A place keeps its least number, so a
 text is done as soon as no place can still change, which for long texts is after one step.
 Signatures are cut into bands; documents that agree on a band are compared on their full
-sets, and links that hold are joined to components.
+sets, and links that hold are joined to components. Where many agree, as around one shared
+passage, only pairs are left out that their rarest shingles and sizes rule out.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from blotter.operators.links import components
 from blotter.session import stored
 
 PLACES, BANDS = 128, 32
-#: Buckets up to this size are compared pair by pair; in larger ones everyone is compared
-#: with this many drawn members at least, and with more as long as that finds links.
+#: Buckets up to this size are compared pair by pair; in larger ones everyone is first
+#: compared with this many members at least, and with more as long as that finds links.
 SMALL, LEADS = 16, 3
+#: Shingles are counted in this many cells, to tell rare ones from common ones.
+CELLS = 1 << 20
 
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:
@@ -73,12 +76,14 @@ def _pairs_apart(members: DataFrame, found: DataFrame, turn: int, percent: int)
     """Pairs of one bucket in different components, to be compared next.
 
     The first turn takes all pairs of small buckets. Every turn compares the members of
-    large ones with another of them, drawn anew in each bucket.
+    large ones with another of them: first the smallest, which has the least of its own
+    beside what all share, then one drawn anew in each bucket.
     """
     placed = members.join(found, "node", "left").select(
         "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("c")
     )
-    drawn = F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node", "n_shingles", "c")).alias("lead")
+    by = F.col("n_shingles") if turn == 1 else F.xxhash64("node", "bucket", F.lit(turn))
+    drawn = F.min(F.struct(by.alias("by"), "node", "n_shingles", "c")).alias("lead")
     mixed_ = placed.groupBy("bucket").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.count("*").alias("n"), drawn)
     placed = placed.join(mixed_.where("low < high").drop("low", "high"), "bucket")
 
@@ -96,14 +101,55 @@ def _pairs_apart(members: DataFrame, found: DataFrame, turn: int, percent: int)
     return pairs.distinct()
 
 
+def _pairs_left(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of large buckets that are in different components and could be linked.
+
+    Every set is put in the same order, rare shingles first. Linked sets share ``percent``
+    of either, so the first shingle that they share stands early in both, and the number of
+    those from there on limits how large the other set can be.
+    """
+    placed = members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("c"))
+    apart = placed.groupBy("bucket").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.count("*").alias("n"))
+    asked = placed.join(apart.where((F.col("n") > SMALL) & (F.col("low") < F.col("high"))), "bucket", "left_semi")
+    held = stored(sets.join(asked.select("node", "c").distinct(), "node"), "apart")
+    cell = F.col("shingle").bitwiseAND(F.lit(CELLS - 1)).alias("cell")
+    counts = held.select(F.explode("elements").alias("shingle")).groupBy(cell).count().where("count > 1").toArrow()
+    seen = np.ones(CELLS, np.int64)
+    seen[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+
+    def early(rows: dict) -> dict:
+        out: dict[str, list] = {name: [] for name in ("shingle", "node", "c", "size", "reach")}
+        for node, c, elements in zip(rows["node"], rows["c"], rows["elements"], strict=True):
+            own = np.array(elements, np.int64)
+            often = seen[own & (CELLS - 1)]
+            order = np.lexsort((own, often))[: len(own) - -(-percent * len(own) // 100) + 1]
+            at = np.flatnonzero(often[order] > 1)
+            out["shingle"] += own[order[at]].tolist()
+            out["reach"] += ((len(own) - at) * (100 + percent) // percent - len(own)).tolist()
+            for name, value in (("node", node), ("c", c), ("size", len(own))):
+                out[name] += [value] * len(at)
+        return out
+
+    rows = stored(map_rows(held, early, "shingle long, node long, c long, size long, reach long"), "early")
+    # Of two in different components one at least is outside the group's largest.
+    parts = rows.groupBy("shingle", "c").agg(F.count("*").alias("n"), F.min("size").alias("least"))
+    groups = parts.groupBy("shingle").agg(F.max(F.struct("n", "c"))["c"].alias("main"), F.min("least").alias("least"), F.count("*").alias("n"))
+    rows = rows.join(groups.where("n > 1").drop("n"), "shingle").where("reach >= least")
+    x, y = rows.where("c != main").alias("x"), rows.alias("y")
+    fits = (F.col("y.size") <= F.col("x.reach")) & (F.col("x.size") <= F.col("y.reach")) & (F.col("x.c") != F.col("y.c"))
+    once = (F.col("y.c") == F.col("y.main")) | (F.col("x.node") > F.col("y.node"))
+    both = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & fits & once)
+    return both.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least document reachable by links.
 
     Two documents are linked if their shingle sets share at least ``percent`` of all they
     hold. Documents with equal sets are taken as one from the start. In each band's bucket
-    all are first compared with one of them; after that only pairs that are still in
-    different components are. Two documents that share 80 per cent meet in about 13 of 32
-    buckets, so a link that a large bucket leaves out is found in others. Documents without
+    all are first compared with a few of them; after that every pair that is still in
+    different components is, unless its sizes and rarest shingles rule a link out. Two
+    documents that share 80 per cent meet in about 13 of 32 buckets. Documents without
     words are linked with nothing. Rows with the same ``doc_id`` are one document; other
     columns are ignored.
     """
@@ -148,6 +194,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             found = components(links)
         elif turn >= LEADS:
             break
+    rest = confirmed(_pairs_left(members, found, sets, percent))
+    if not rest.isEmpty():
+        found = components(links.union(rest))
 
     owners = classes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     whole = signed.select("doc_id", "n_shingles", "set_key").join(owners, "set_key", "left")

@@ -77,6 +77,18 @@ def test_near_duplicates(docs, texts):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_near_duplicates_around_shared_passages(table):
+    """In each thousand texts around one passage, only the two with little of their own are linked."""
+    rows = []
+    for passage in range(3):
+        shared = " ".join(f"p{passage}w{i}" for i in range(104))
+        for i in range(1000):
+            own = 8 if i in (400, 900) else 20 + i % 3
+            rows.append((1000 * passage + i, " ".join([shared, *(f"d{passage}x{i}y{j}" for j in range(own))])))
+    found = near_duplicates.near_duplicates(table(rows)).where("doc_id != component_id").collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(900, 400), (1900, 1400), (2900, 2400)}
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(2)
     values = rng.integers(0, 2**63, 900).astype(np.uint64)
