@@ -4,15 +4,18 @@ Credentials that stand where their kind is plain (after ``password=`` and the li
 behind a fixed prefix) serve as labelled examples. Their prefix tree becomes a
 probabilistic automaton by merging states whose futures are statistically compatible.
 Every run of credential characters in every text is then scored by how much likelier the
-automaton makes its format than an automaton of ordinary long words does.
+automaton makes its format than an automaton of ordinary words and numbers does. Runs that
+could be credentials themselves have no part in the latter, however many there are.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import heapq
 import math
 import re
+from collections.abc import Callable
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +33,10 @@ ASSIGNED_WORDS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "format")
-#: Runs that could be a credential.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+#: Runs that could be a credential, as short as those after ``password=`` may be.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
+#: Words in usual case, numbers, words with a short number, and chains of these.
+PLAIN = re.compile(r"[+/_.=-]*(?:(?:[0-9]+|(?:[A-Z]+|[A-Z]?[a-z]+)[0-9]{0,4})(?:[+/_.=-]+|$))+")
 #: Letters and digits by class; other characters stand for themselves.
 CLASSES = str.maketrans(
     {**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "g"),
@@ -141,21 +146,25 @@ class Automaton:
 class Formats:
     """Automata of credential kinds beside one of ordinary runs."""
 
-    def __init__(self, credentials: dict[str, list[str]], ordinary: list[str], least_examples: int = 20):
-        self.kinds = [Automaton(x) for _, x in sorted(credentials.items()) if len(x) >= least_examples]
+    def __init__(self, credentials: dict[str, list[str]], ordinary: list[str]):
+        examples = [x for _, x in sorted(credentials.items()) if x]
+        self.kinds = [Automaton(x) for x in examples]
         self.ordinary = Automaton(ordinary)
-        own = sorted(self.margin(x) for texts in credentials.values() for x in texts)
+        # Each half of the examples is scored by what the other half alone teaches.
+        halves = [(x[i::2], x[1 - i :: 2]) for x in examples if len(x) > 1 for i in (0, 1)]
+        unseen = [self._margin(x, [kind]) for taught, rest in halves for kind in [Automaton(taught)] for x in rest]
+        own = sorted(unseen or [self._margin(x, self.kinds) for texts in examples for x in texts])
         low = own[len(own) // 100] if own else math.inf
-        others = sorted(map(self.margin, ordinary))
-        high = others[99 * (len(others) - 1) // 100] if others else low
-        #: Halfway between all but a hundredth of the ordinary runs, as some of those are
-        #: secrets that nobody labelled, and all but a hundredth of the credentials.
-        self.least = high if high >= low or not self.kinds else (high + low) / 2
+        high = max((self._margin(x, self.kinds) for x in ordinary), default=low)
+        #: Halfway between the ordinary runs and all but a hundredth of the credentials.
+        self.least = high if high >= low else (high + low) / 2
 
-    def margin(self, text: str) -> float:
-        if not self.kinds:
-            return -math.inf
-        return max(k.score(text) for k in self.kinds) - self.ordinary.score(text)
+    def _margin(self, text: str, kinds: list[Automaton]) -> float:
+        return max((k.score(text) for k in kinds), default=-math.inf) - self.ordinary.score(text)
+
+    def is_secret(self, text: str) -> bool:
+        """Whether the format is a credential's; plain words and numbers have no such format."""
+        return bool(self.kinds) and not PLAIN.fullmatch(text) and self._margin(text, self.kinds) > self.least
 
 
 def runs_by_label(text: str) -> list[tuple[str, str]]:
@@ -182,10 +191,10 @@ def fit_formats(docs: DataFrame, most: int = 2000) -> Formats:
 
     def smallest(rows: dict) -> dict:
         found: dict[str, dict[int, str]] = {}
-        for text in filter(None, rows["text"]):
-            for kind, run in runs_by_label(text):
-                if len(run) >= 16:
-                    found.setdefault(kind, {})[xxhash.xxh3_64_intdigest(run) >> 1] = run
+        # A plain word after "password=" shows no format, and other runs may be secrets.
+        for kind, run in {x for text in filter(None, rows["text"]) for x in runs_by_label(text)}:
+            if (kind == "ordinary") == bool(PLAIN.fullmatch(run)):
+                found.setdefault(kind, {})[xxhash.xxh3_64_intdigest(run) >> 1] = run
         best = [(kind, h, runs[h]) for kind, runs in found.items() for h in heapq.nsmallest(most, runs)]
         return {name: [row[i] for row in best] for i, name in enumerate(("kind", "hash", "run"))}
 
@@ -201,12 +210,14 @@ def fit_formats(docs: DataFrame, most: int = 2000) -> Formats:
     return Formats(kinds, ordinary)
 
 
-def all_spans(text: str, formats: Formats) -> list[tuple[int, int, int]]:
+def all_spans(text: str, is_secret: Callable[[str], bool]) -> list[tuple[int, int, int]]:
     """Plain spans and those of other runs that look like a credential."""
     spans = base_spans(text)
+    if not any(map(is_secret, set(CANDIDATE.findall(text)))):
+        return spans
     taken = [(start, end) for start, _, end in spans]
     for m in CANDIDATE.finditer(text):
-        if formats.margin(m[0]) > formats.least and not any(s < m.end() and m.start() < e for s, e in taken):
+        if is_secret(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken):
             spans.append((m.start(), KINDS.index("format"), m.end()))
     return sorted(spans)
 
@@ -226,8 +237,9 @@ def find_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
     def search(rows: dict) -> dict:
         names = ("n_assign", "n_access", "n_hex", "base_sha256", "spans")
         out: dict[str, list] = {"doc_id": rows["doc_id"], **{n: [] for n in names}}
+        is_secret = functools.lru_cache(1 << 17)(formats.is_secret)
         for text in rows["text"]:
-            spans = all_spans(text or "", formats)
+            spans = all_spans(text or "", is_secret)
             base = [s for s in spans if KINDS[s[1]] != "format"]
             counts = [sum(s[1] == k for s in base) for k in range(3)]
             digest = hashlib.sha256(_joined(base).encode()).hexdigest()
@@ -245,17 +257,21 @@ def find_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
 def redact(docs: DataFrame, formats: Formats, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every span found in ``text`` replaced by ``mark``; null stays null."""
 
-    def clean(text: str | None) -> str | None:
+    def clean(text: str | None, is_secret: Callable[[str], bool]) -> str | None:
         if text is None:
             return None
         out, at = [], 0
-        for start, _, end in all_spans(text, formats):
+        for start, _, end in all_spans(text, is_secret):
             if start >= at:
                 out += [text[at:start], mark]
             at = max(at, end)
         return "".join([*out, text[at:]])
 
-    cleaned = F.pandas_udf(lambda texts: texts.map(clean), "string")
+    def clean_all(texts):
+        is_secret = functools.lru_cache(1 << 17)(formats.is_secret)
+        return texts.map(lambda text: clean(text, is_secret))
+
+    cleaned = F.pandas_udf(clean_all, "string")
     return docs.withColumn("text", cleaned("text"))
 
 

@@ -149,6 +149,19 @@ def test_secrets(table):
     assert clean[103] == "alone [secret] here" and clean[100] is None and clean[1].endswith("anordinarylongword1 x")
 
 
+def test_secrets_without_keywords(table):
+    """Long lists of bare keys are found from a few labelled ones; the keys are made up."""
+    rng = random.Random(5)
+    code = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    plain = "remarkable Mountains 4417744280351547 187.50.237.187 mail7.example.com 2024-01-05 ANOTHER_WORD"
+    rows = [(i, f"password={code(20)}") for i in range(5)] + [(i, plain) for i in range(5, 10)]
+    rows += [(i, f"{code(20)} {code(14)}") for i in range(10, 400)]
+    docs = table(rows)
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(docs, secrets.fit_formats(docs)).collect()}
+    assert all(found[i] == "" for i in range(5, 10))
+    assert sum(found[i] == "format:0:20,format:21:35" for i in range(10, 400)) >= 380
+
+
 def test_licenses(docs, table):
     notice = licenses.NOTICES["BSD"].replace("source and binary", "source, binary").upper()
     rows = table([(0, f"ä {notice}. Released under the MIT License."), (1, None), (2, ""), (3, "Released under a tree")])
