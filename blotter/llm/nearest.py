@@ -3,7 +3,8 @@
 Every vector is projected on a few random directions, and each direction keeps its
 projections in a sorted array. A query opens a window around its own projection in every
 array and widens all of them step by step, as if the buckets were hashed anew at a larger
-width. Vectors that fall into the window of enough directions are verified.
+width. Vectors that fall into the window of enough directions are verified. Vectors of
+unlike length are searched apart, as one scale for all would hide who is near.
 """
 
 from __future__ import annotations
@@ -15,8 +16,15 @@ from pyspark.sql import functions as F
 from blotter.llm.vectors import BLOCK, QUERY_BLOCK, best_of, search_blocks, usable
 
 
+def by_length(vectors: np.ndarray, ratio: float = 1.1) -> list[np.ndarray]:
+    """Places of the vectors in groups whose lengths differ by no more than ``ratio``."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    group = np.floor(np.log(lengths.max() / lengths) / np.log(ratio))
+    return [np.flatnonzero(group == g) for g in np.unique(group)]
+
+
 class SortedProjections:
-    """Sorted arrays of one block's projections, and searches in them.
+    """Sorted arrays of one group's projections, and searches in them.
 
     Inner products become distances by one more component that gives every vector the
     length of the longest; queries have length 1 and none of it.
@@ -51,6 +59,8 @@ class SortedProjections:
 
         Also returns the width reached, a little below which a like query may start.
         """
+        if least >= len(self.vectors):
+            return np.arange(len(self.vectors)), width
         at = np.append(query / np.linalg.norm(query), 0.0) @ self.lines
         while True:
             ends = np.array([np.searchsorted(a, (x - width, x + width)) for a, x in zip(self.sorted, at, strict=True)])
@@ -73,18 +83,23 @@ def nearest(
     """The ``k`` rows found with the largest inner product with each query.
 
     Queries are the rows whose id ``every`` divides; a query is no neighbour of itself.
-    Windows widen until ``share`` of a block's rows, and ``10 * k`` at least, are
-    candidates; all of these are compared in double precision. Ties go to smaller ids;
+    Windows widen until ``share`` of the rows of like length in a block, and ``10 * k`` at
+    least, are candidates; all of these are compared in double precision. Ties go to smaller ids;
     repeated rows count each. Null and zero vectors and those with null or non-finite
     components take no part.
     """
     rows = usable(vectors, id_column, vector_column).where(F.exists("v", lambda x: x != 0))
 
     def search(query_ids, queries, ids, held):
-        index, found, width = SortedProjections(held), [], 1.0
+        groups, found = by_length(held), []
+        indexes, widths = [SortedProjections(held[g]) for g in groups], [1.0] * len(groups)
         for query_id, query in zip(query_ids, queries, strict=True):
-            least = min(len(ids), int(share * len(ids)) + 10 * k)
-            places, width = index.candidates(query, least, threshold, width / 1.2)
+            places = []
+            for i, (group, index) in enumerate(zip(groups, indexes, strict=True)):
+                least = int(share * len(group)) + 10 * k
+                near, widths[i] = index.candidates(query, least, threshold, widths[i] / 1.2)
+                places.append(group[near])
+            places = np.concatenate(places)
             places = places[ids[places] != query_id]
             # Summed row by row, so that equal vectors get equal scores.
             scores = (held[places] * query).sum(axis=1)

@@ -48,6 +48,16 @@ def test_nearest_recall(table, vectors, sizes):
     assert hits >= 0.9 * 300
 
 
+def test_nearest_recall_with_unequal_lengths(table):
+    rng = np.random.default_rng(3)
+    v = rng.standard_normal((6000, 32))
+    v *= rng.uniform(0.5, 1.5, (6000, 1)) / np.linalg.norm(v, axis=1, keepdims=True)
+    v[11] *= 5 / np.linalg.norm(v[11])
+    found = nearest(table([(i, x) for i, x in enumerate(v.tolist())], "vec_id long, embedding array<double>"), every=100, k=10).collect()
+    hits = sum(len({r.vec_id for r in found if r.query_id == q} & {i for i, _ in expected(v, q, 10)}) for q in range(0, 6000, 100))
+    assert len(found) == 600 and hits >= 0.9 * 600
+
+
 def test_few_rows_and_none(table):
     two = table([(0, [1.0, 0.0], 0, 0), (1, [0.5, 0.0], 0, 0), (2, [0.0, 0.0], 0, 0)], SCHEMA)
     assert [(r.query_id, r.vec_id, r.score) for r in nearest(two, every=20).collect()] == [(0, 1, 0.5)]
