@@ -20,9 +20,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    """Keep the first document of each group of near duplicates, and all rows without an id."""
+    groups = near_duplicates.near_duplicates(docs.where("doc_id IS NOT NULL"))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from blotter.llm import chat, licenses, mixing, near_duplicates, packing, quality, secrets, substrings
 
 SCHEMA = "doc_id long, text string, source string, size int, copies int, key int, later int, spans int, score int"
@@ -89,6 +90,12 @@ def test_near_duplicates_around_shared_passages(table):
     assert {(r.doc_id, r.component_id) for r in found} == {(900, 400), (1900, 1400), (2900, 2400)}
 
 
+def test_rows_without_id_pass_near_duplicate_removal(spark, table):
+    docs = table([(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "other"), (None, None)])
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "a b c d e f"), (0, "other"), (1, "a b c d e f")]
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(2)
     values = rng.integers(0, 2**63, 900).astype(np.uint64)
