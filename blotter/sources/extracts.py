@@ -109,7 +109,8 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
     names = union_of_names(layouts)
     if not layouts:
         return lines.selectExpr("file_name", "line_no", "false AS __complete").limit(0), names
-    split = data_lines(lines, per_file).withColumn("__f", fields(F.col("text")))
+    # A generated column stays one: a plain one would be copied into every place that reads it.
+    split = data_lines(lines, per_file).select("*", F.explode(F.array(fields(F.col("text")))).alias("__f"))
     parsed = split.filter(F.size("__f") == F.size(F.split("header", ",", -1)))
 
     # The per-column projections are written as SQL text and sent in one call: a
@@ -122,14 +123,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
         ]
         return f"CASE layout_id {' '.join(arms)} END AS {quote_name(name)}"
 
-    def complete() -> str:
-        arms = [
-            f"WHEN {layout_id} THEN " + " AND ".join(f"get(__f, {i}) IS NOT NULL" for i in range(len(names_)))
-            for layout_id, names_ in layouts
-        ]
-        return f"coalesce(CASE layout_id {' '.join(arms)} END, false) AS __complete"
-
-    out = parsed.selectExpr(*[pick(n) for n in names], "file_name", "line_no", complete())
+    out = parsed.selectExpr(
+        *[pick(n) for n in names], "file_name", "line_no", "forall(__f, x -> x IS NOT NULL) AS __complete"
+    )
     return out, names
 
 
