@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.bits import Bits
 from blotter.llm.text import map_rows
 from blotter.session import stored
 
@@ -38,22 +39,6 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_PLAIN).split()
 
 
-class Bits:
-    """A row of bits with the number of ones before any place."""
-
-    def __init__(self, bits: np.ndarray):
-        packed = np.packbits(bits, bitorder="little")
-        self.blocks = np.concatenate([packed, np.zeros(16 - len(packed) % 8, np.uint8)]).view("<u8")
-        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(self.blocks), dtype=np.int64)])
-
-    def ones(self, at: np.ndarray) -> np.ndarray:
-        low = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[at >> 6] + np.bitwise_count(self.blocks[at >> 6] & low)
-
-    def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        return (self.blocks[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
-
-
 def suffix_order(codes: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in order. The last code is ``END``; each ``END`` is unlike all others."""
     n = len(codes)
