@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import os
 import re
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from blotter.llm.bits import Bits
+from blotter.llm.packing import PATTERN
 from blotter.llm.text import mixed
 from blotter.session import stored
 
@@ -35,7 +37,7 @@ _RUNS = re.compile(r"\s ")
 _BLANK = "▁"
 _STEP = 0x9E3779B97F4A7C15
 #: Pieces of text whose alignment a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Distinct pairs whose counts are sent to every task at a time: 12 bytes each and some bits.
 ROUND_PAIRS = 8 << 20
 #: Counts in a row of a summed vector, and vectors added at a time.
@@ -52,45 +54,32 @@ def pieces(text: str) -> list[str]:
     return text.split(" ")
 
 
-@lru_cache(maxsize=1)
-def _unicode_bytes() -> dict[str, int]:
-    """The byte that each character of the byte-level vocabulary stands for.
-
-    Printable bytes stand for themselves, the others for characters from U+0100 on, in order.
-    """
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in own]
-    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Tokenizers:
-    """Ids of both tokenizers, and the bytes that each id stands for."""
+    """Ids of both tokenizers, the number of bytes that each id stands for, and ids as text."""
 
     def __init__(self, folder: str):
-        # Spark's tasks already use all cores.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self.a.encode_special_tokens = True
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.a = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
         self.size_b = len(self.b)
         self.blank = self.b.piece_to_id(_BLANK)
-        code = _unicode_bytes()
-        self.bytes_a = [
-            bytes(code[c] for c in token) if all(c in code for c in token) else token.encode()
-            for token in map(self.a.id_to_token, range(self.a.get_vocab_size()))
-        ]
-        self.bytes_b = [
-            bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
-            else self.b.id_to_piece(i).replace(_BLANK, " ").encode()
-            for i in range(self.size_b)
-        ]
-
-    def encode(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of each part with a blank before it."""
-        a = self.a.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)
-        b = self.b.encode(parts, num_threads=1) if parts else []
-        for part, x, y in zip(parts, a, b, strict=True):
-            yield x.ids, y if part else [self.blank]
+        self.bytes_a = np.zeros(len(ranks), np.int64)
+        self.bytes_a[[*ranks.values()]] = [*map(len, ranks)]
+        names = [self.b.id_to_piece(i).replace(_BLANK, " ") for i in range(self.size_b)]
+        self.bytes_b = np.array([1 if self.b.is_byte(i) else len(name.encode()) for i, name in enumerate(names)])
+        #: Ids as they stand inside a group and at the end of its side: first a's, then b's.
+        size = max(len(ranks), self.size_b)
+        self.texts = [f"{i}{mark}" for mark in ",|,;" for i in range(size)]
+
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts with a blank before each; those that end in white space come last."""
+        joined = [part for part in parts if part and not part[-1].isspace()]
+        a = self.a.encode_ordinary("".join([" " + part for part in joined]))
+        for part in parts[len(joined) :]:
+            a += self.a.encode_ordinary(" " + part)
+        b = [ids or [self.blank] for ids in self.b.encode(parts, num_threads=1)]
+        return np.array(a, np.int64), np.fromiter(chain.from_iterable(b), np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -98,60 +87,55 @@ def _tokenizers(folder: str) -> Tokenizers:
     return Tokenizers(folder)
 
 
-def align(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[tuple[int, int]], list[str]]:
-    """All pairs of overlapping tokens, and the groups between common ends as text."""
-    links, groups = [], []
-    i = j = from_i = from_j = 0
-    end_a, end_b = sizes_a[0], sizes_b[0]
-    while True:
-        links.append((a[i], b[j]))
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[from_i : i + 1])) + "|" + ",".join(map(str, b[from_j : j + 1])))
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return links, groups
-            from_i, from_j = i, j
-            end_a, end_b = end_a + sizes_a[i], end_b + sizes_b[j]
-        elif end_a < end_b:
-            i += 1
-            end_a += sizes_a[i]
-        else:
-            j += 1
-            end_b += sizes_b[j]
-
-
 class Alignments:
     """Alignments of the pieces seen so far, each with a number.
 
-    ``sizes`` holds the first four of ``COLUMNS`` for each; a piece whose bytes one of the
-    tokenizers changes has no tokens.
+    ``sizes`` holds the first four of ``COLUMNS`` for each. The second tokenizer changes only
+    pieces that hold its own sign for a blank; these have no tokens.
     """
 
-    def __init__(self, tokenizers: Tokenizers):
-        self.tokenizers = tokenizers
+    def __init__(self, tokenizers: Tokenizers, with_groups: bool = True):
+        self.tokenizers, self.with_groups = tokenizers, with_groups
         self.numbers: dict[str, int] = {}
         self.groups: list[str] = []
         self.sizes = np.empty((0, 4), np.int64)
-        self.pairs: list[np.ndarray] = []
-
-    def learn(self, parts: list[str]) -> None:
-        sizes = []
-        bytes_a, bytes_b, size_b = self.tokenizers.bytes_a, self.tokenizers.bytes_b, self.tokenizers.size_b
-        for part, (a, b) in zip(parts, self.tokenizers.encode(parts), strict=True):
-            said_a, said_b = [bytes_a[x] for x in a], [bytes_b[x] for x in b]
-            links, groups = [], []
-            if b"".join(said_a) == b"".join(said_b) == b" " + part.encode():
-                links, groups = align(a, b, [*map(len, said_a)], [*map(len, said_b)])
-            self.numbers[part] = len(self.numbers)
-            self.groups.append(";".join(groups))
-            self.pairs.append(np.array([x * size_b + y for x, y in links], np.int64))
-            sizes.append((len(a), len(b), len(groups), len(links)))
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).reshape(-1, 4)])
+        #: Linked ids of all pieces as ``a * size_b + b``, one array for each call.
+        self.links: list[np.ndarray] = []
+
+    def _learn(self, parts: list[str]) -> None:
+        changed = [part for part in parts if _BLANK in part]
+        parts = [part for part in parts if _BLANK not in part]
+        parts.sort(key=lambda part: not part or part[-1].isspace())
+        t, first = self.tokenizers, len(self.numbers)
+        self.numbers.update(zip(parts + changed, range(first, first + len(parts) + len(changed)), strict=True))
+        a, b = t.encode(parts) if parts else (np.empty(0, np.int64), np.empty(0, np.int64))
+        ends_a, ends_b = np.cumsum(t.bytes_a[a]), np.cumsum(t.bytes_b[b])
+        # Two tokens that overlap do so between two neighbouring ends of either tokenizer.
+        ends = np.union1d(ends_a, ends_b)
+        self.links.append(a[np.searchsorted(ends_a, ends)] * t.size_b + b[np.searchsorted(ends_b, ends)])
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        pieces_end = np.cumsum(np.fromiter((len(part.encode()) + 1 for part in parts), np.int64, len(parts)))
+        if parts and not (np.isin(pieces_end, common).all() and ends[-1] == pieces_end[-1]):
+            raise ValueError("a tokenizer changes text or joins words, which this alignment can't follow")
+        upto = np.stack([np.searchsorted(x, pieces_end, "right") for x in (ends_a, ends_b, common, ends)], axis=1)
+        sizes = np.diff(upto, axis=0, prepend=np.zeros((1, 4), np.int64))
+        self.sizes = np.concatenate([self.sizes, sizes, np.zeros((len(changed), 4), np.int64)])
+        if self.with_groups:
+            # Each group has its tokens of a, then those of b; the last of either is marked.
+            group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+            all_a, all_b = np.bincount(group_a).cumsum(), np.bincount(group_b).cumsum()
+            size = len(t.texts) // 4
+            said = np.empty(len(a) + len(b), np.int64)
+            said[np.arange(len(a)) + np.concatenate([[0], all_b])[group_a]] = a + size * np.isin(ends_a, common)
+            said[np.arange(len(b)) + all_a[group_b]] = b + size * (2 + np.isin(ends_b, common))
+            texts = [t.texts[i] for i in said.tolist()]
+            at = [0, *upto[:, :2].sum(axis=1).tolist()]
+            self.groups += ["".join(texts[i:j]) for i, j in pairwise(at)] + [""] * len(changed)
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of each text's pieces; none if the text has no tokens."""
         parts = [pieces(text) if text else [] for text in texts]
-        self.learn([p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.numbers])
+        self._learn([p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.numbers])
         out = [np.fromiter(map(self.numbers.__getitem__, p), np.int64, len(p)) for p in parts]
         return [x if self.sizes[x, 3].all() else x[:0] for x in out]
 
@@ -216,19 +200,18 @@ def _pairs(docs: DataFrame, folder: str) -> DataFrame:
     """(``pair``, ``n``): how often tokens meet, summed within each task as far as it remembers."""
 
     def summed(seen: Alignments, times: np.ndarray) -> pa.RecordBatch:
-        links = np.concatenate([*seen.pairs, np.empty(0, np.int64)])
-        often = np.repeat(times, np.array([len(p) for p in seen.pairs], np.int64))
-        pairs, which = np.unique(links, return_inverse=True)
+        often = np.repeat(times, seen.sizes[:, 3])
+        pairs, which = np.unique(np.concatenate([*seen.links, often[:0]]), return_inverse=True)
         counts = np.zeros(len(pairs), np.int64)
         np.add.at(counts, which, often)
         return pa.RecordBatch.from_arrays([pa.array(pairs[counts > 0]), pa.array(counts[counts > 0])], ["pair", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, times = Alignments(_tokenizers(folder)), np.empty(0, np.int64)
+        seen, times = Alignments(_tokenizers(folder), with_groups=False), np.empty(0, np.int64)
         for rows in _slices(batches):
             if len(seen.numbers) > REMEMBERED:
                 yield summed(seen, times)
-                seen, times = Alignments(seen.tokenizers), np.empty(0, np.int64)
+                seen, times = Alignments(seen.tokenizers, with_groups=False), np.empty(0, np.int64)
             now = np.bincount(np.concatenate(seen(rows["text"])), minlength=len(seen.numbers))
             now[: len(times)] += times
             times = now
@@ -275,18 +258,16 @@ def _look_up(aligned: DataFrame, folder: str, table: Broadcast, best: Broadcast)
             if len(seen.numbers) > REMEMBERED:
                 seen, added = Alignments(seen.tokenizers), added[:0]
             numbers = seen(rows["text"])
-            if new := seen.pairs[len(added) :]:
-                links = np.concatenate(new)
-                owner = np.repeat(np.arange(len(new)), [len(p) for p in new])
-                at, there = table.value.find(links)
-                counts = table.value.counts[at]
-                top = counts == best.value[links[there] % seen.tokenizers.size_b]
-                more = np.zeros((len(new), 2), np.int64)
-                np.add.at(more, owner[there], np.stack([top, counts], axis=1))
-                added = np.concatenate([added, more])
+            links = seen.links.pop()
+            owner = np.repeat(np.arange(len(seen.sizes) - len(added)), seen.sizes[len(added) :, 3])
+            at, there = table.value.find(links)
+            counts = table.value.counts[at]
+            top = counts == best.value[links[there] % seen.tokenizers.size_b]
+            more = [np.bincount(owner[there], x, len(seen.sizes) - len(added)) for x in (top, counts)]
+            added = np.concatenate([added, np.stack(more, axis=1).astype(np.int64)])
             sizes = np.array([(*seen.sizes[n].sum(axis=0), *added[n].sum(axis=0)) for n in numbers], np.int64)
             sizes[:, 4:] += np.stack([rows["n_best"], rows["count_sum"]], axis=1)
-            groups = [";".join([seen.groups[i] for i in n.tolist()]) for n in numbers]
+            groups = ["".join([seen.groups[i] for i in n.tolist()])[:-1] for n in numbers]
             columns = [pa.array(rows["doc_id"], pa.int64()), pa.array(rows["text"], pa.string()), *map(pa.array, sizes.T), pa.array(groups)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", *COLUMNS, "groups"])
 
@@ -296,7 +277,7 @@ def _look_up(aligned: DataFrame, folder: str, table: Broadcast, best: Broadcast)
 def align_documents(docs: DataFrame, tokenizer_dir: str | None = None, round_pairs: int = ROUND_PAIRS) -> DataFrame:
     """Per document: ``n_a, n_b, n_groups, n_links, n_best, count_sum, groups``, and its ``text``.
 
-    ``byte_bpe_50k.json`` (a) and ``piece_bpe_32k.model`` (b) from ``tokenizer_dir`` (default:
+    ``byte_bpe_50k.tiktoken`` (a) and ``piece_bpe_32k.model`` (b) from ``tokenizer_dir`` (default:
     ``$TOKENIZER_DIR``, readable on executors) encode the text after a blank; special tokens
     in it are ordinary text. Places where tokens of both end cut them into ``groups``, written
     ``a1,a2|b1;a3|b2,b3``. Links are pairs of tokens that overlap; a link's count is how many
