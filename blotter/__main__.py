@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from blotter.plans import extracts, features, models, reports, streams
+from blotter.plans import extracts, features, models, patterns, reports, streams
 from blotter.session import build_session
 
-MODULES = (reports, extracts, features, models, streams)
+MODULES = (reports, extracts, features, models, patterns, streams)
 
 
 def find_job(name: str):

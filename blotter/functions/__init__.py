@@ -3,6 +3,7 @@
 from blotter.functions.columns import (
     arrest_label,
     arrest_outcome,
+    calendar_day,
     date_parts,
     district_month_key,
     grid_cell,
@@ -21,6 +22,7 @@ from blotter.functions.columns import (
 __all__ = [
     "arrest_label",
     "arrest_outcome",
+    "calendar_day",
     "date_parts",
     "district_month_key",
     "grid_cell",

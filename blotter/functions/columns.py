@@ -35,6 +35,12 @@ def date_parts(date: Column | str) -> tuple[Column, Column, Column]:
     return tuple(F.when(complete, part.cast("int")) for part in (month, day, year))
 
 
+def calendar_day(date: Column | str) -> Column:
+    """The date that ``date_parts`` form; null if they are none or no day of the calendar."""
+    month, day, year = date_parts(date)
+    return F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date")
+
+
 def hour_of_day(date: Column | str) -> Column:
     """Hour 0 to 23 of an ``MM/DD/YYYY hh:mm:ss AM`` text; null for any other hour or half."""
     hour, half = F.substring(_col(date), 12, 2), F.substring(_col(date), -2, 2)

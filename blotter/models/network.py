@@ -8,6 +8,8 @@ the class with the highest output.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -21,6 +23,7 @@ SEED = 6
 # Without weight decay a long run overfits small training sides, so its length is chosen
 # on held-out training rows: from FIRST_ITERATIONS on it doubles as long as that helps.
 FIRST_ITERATIONS, MAX_ITERATIONS = 20, 1000
+TASK_ROWS = 5_000
 
 
 def _estimator(layers: tuple[int, ...], seed: int, iterations: int) -> MultilayerPerceptronClassifier:
@@ -29,37 +32,48 @@ def _estimator(layers: tuple[int, ...], seed: int, iterations: int) -> Multilaye
     )
 
 
-def chosen_iterations(train: DataFrame, layers: tuple[int, ...], seed: int) -> int:
-    """The number of iterations after which a fifth of the training rows, held out from
-    the fit, is predicted best. Every step goes on from the weights of the one before."""
+@dataclass
+class FittedNetwork:
+    """The model, its training loss per iteration, and the scored test rows."""
+
+    model: MultilayerPerceptronClassificationModel
+    losses: list[float]
+    test: DataFrame
+
+
+def _fit_until_best(train: DataFrame, layers: tuple[int, ...], seed: int) -> tuple[MultilayerPerceptronClassificationModel, list[float]]:
+    """Fit on four fifths of the training rows until the others are predicted no better.
+
+    Every step goes on from the weights of the one before; the model of the best step is kept.
+    """
     held_out = F.pmod(F.xxhash64(F.lit(seed), "features"), F.lit(5)) == 0
     fitting, checking = train.where(~held_out), train.where(held_out)
-    done, step, best, weights = 0, FIRST_ITERATIONS, -1.0, None
+    done, best, found, losses = 0, -1.0, None, []
     while done < MAX_ITERATIONS:
-        estimator = _estimator(layers, seed, min(step, MAX_ITERATIONS - done))
-        model = (estimator if weights is None else estimator.setInitialWeights(weights)).fit(fitting)
+        estimator = _estimator(layers, seed, min(done or FIRST_ITERATIONS, MAX_ITERATIONS - done))
+        model = (estimator if found is None else estimator.setInitialWeights(found.weights)).fit(fitting)
         right = model.transform(checking).agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
-        if right is None or right <= best:
+        if found is not None and (right is None or right <= best):
             break
-        done, best, weights = min(done + step, MAX_ITERATIONS), right, model.weights
-        step = done
-    return max(done, FIRST_ITERATIONS)
+        done, best, found = done + estimator.getMaxIter(), -1.0 if right is None else right, model
+        # The first loss of a further step is the last one of the step before.
+        losses += model.summary().objectiveHistory[bool(losses) :]
+    return found, losses
 
 
 def fit_network(rows: DataFrame, layers: tuple[int, ...] = LAYERS, seed: int = SEED,
-                iterations: int | None = None) -> tuple[MultilayerPerceptronClassificationModel, DataFrame]:
-    """Fit on rows with ``side`` train; return the model and the scored test rows
-    (``label``, ``prediction``). Without ``iterations`` held-out training rows choose them."""
+                iterations: int | None = None) -> FittedNetwork:
+    """Fit on rows with ``side`` train. Without ``iterations`` held-out training rows end the fit."""
     vectors = rows.withColumn("vec", array_to_vector("features"))
     train = cut_lineage(vectors.filter(F.col("side") == "train"))
-    model = _estimator(layers, seed, iterations or chosen_iterations(train, layers, seed)).fit(train)
-    test = model.transform(vectors.filter(F.col("side") == "test"))
-    return model, test
-
-
-def loss_history(model: MultilayerPerceptronClassificationModel) -> list[tuple[int, float]]:
-    """Training loss per recorded iteration, numbered from 1."""
-    return [(i + 1, float(v)) for i, v in enumerate(model.summary().objectiveHistory)]
+    # Each iteration is a job, so few rows are kept in few tasks.
+    train = train.coalesce(train.count() // TASK_ROWS + 1)
+    if iterations:
+        model = _estimator(layers, seed, iterations).fit(train)
+        losses = model.summary().objectiveHistory
+    else:
+        model, losses = _fit_until_best(train, layers, seed)
+    return FittedNetwork(model, list(map(float, losses)), model.transform(vectors.filter(F.col("side") == "test")))
 
 
 def layers_for(classes: int, inputs: int = 8, hidden: tuple[int, ...] = HIDDEN) -> tuple[int, ...]:

@@ -23,7 +23,7 @@ from blotter.plans.extracts import training_table
 from blotter.operators import training_rows as T
 from blotter.session import cut_lineage, new_run_folder
 from blotter.plans.features import indexed_tree_input
-from blotter.sources.tables import REPORT_COLUMNS, read_reports, read_table
+from blotter.sources.tables import REPORT_COLUMNS, exists, read_reports, read_table
 
 # Feature names of the two tasks as reported in importances and rules.
 ARREST_NAMES = ("Year", "Day", "Month", "LocationDescription", "CommunityArea", "Ward", "FBICode")
@@ -257,35 +257,40 @@ def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- network ---------------------------------------------------------------------------------
 
-def _network(spark: SparkSession, data_dir: str):
+def _network(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> str:
+    """Fit the offence network once and write all that is reported of it to a folder.
+
+    ``metrics``, ``confusion`` and ``loss`` are written there, ``metrics`` last. If they are
+    in ``report_dir`` already, nothing is fitted again.
+    """
+    if report_dir and exists(spark, f"{report_dir}/metrics/_SUCCESS"):
+        return report_dir
+    report_dir = report_dir or new_run_folder(spark, "network_report")
     # As many output classes as the class dictionary lists (four by default).
     classes = read_table(spark, data_dir, "offence_classes").count()
     rows = T.standardize(T.exact_split(training_table(spark, data_dir)), classes=classes)
-    return network.fit_network(rows, layers=network.layers_for(classes))
-
-
-def _write_confusion(scored: DataFrame, report_dir: str | None) -> None:
-    report_dir = report_dir or new_run_folder(scored.sparkSession, "network_report")
+    fitted = network.fit_network(rows, layers=network.layers_for(classes))
+    scored = cut_lineage(fitted.test.select("label", "prediction"))
     E.confusion_counts(scored).write.parquet(f"{report_dir}/confusion")
+    losses = spark.createDataFrame(list(enumerate(fitted.losses, 1)), "iteration int, loss double")
+    losses.write.parquet(f"{report_dir}/loss")
+    macro = E.class_report(scored).agg(
+        F.avg("precision").alias("macro_precision"),
+        F.avg("recall").alias("macro_recall"),
+        F.avg("f1").alias("macro_f1"),
+    )
+    metrics = E.metrics_table(E.accuracy_columns(scored)).unionByName(E.metrics_table(macro))
+    metrics.write.parquet(f"{report_dir}/metrics")
+    return report_dir
 
 
 def offence_network(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Feed-forward network on the standardized training file: test accuracy, majority
     share and macro precision, recall and F1.
 
-    Test rows per true and predicted class are written to ``confusion`` under
-    ``report_dir`` (by default a new folder of the run).
+    With the same ``report_dir``, ``network_confusion`` and ``training_loss`` report the same fit.
     """
-    _, test = _network(spark, data_dir)
-    scored = cut_lineage(test.select("label", "prediction"))
-    _write_confusion(scored, report_dir)
-    report = E.class_report(scored)
-    macro = report.agg(
-        F.avg("precision").alias("macro_precision"),
-        F.avg("recall").alias("macro_recall"),
-        F.avg("f1").alias("macro_f1"),
-    )
-    return E.metrics_table(E.accuracy_columns(scored)).unionByName(E.metrics_table(macro))
+    return spark.read.parquet(f"{_network(spark, data_dir, report_dir)}/metrics")
 
 
 def offence_network_five(
@@ -294,13 +299,14 @@ def offence_network_five(
 ) -> DataFrame:
     """The network for a chosen list of offence codes: quality on test rows per code.
 
-    Confusion counts are written as by ``offence_network``.
+    Test rows per true and predicted class are written to ``confusion`` under ``report_dir``
+    (by default a new folder of the run).
     """
     classes = spark.createDataFrame(list(zip(codes, range(len(codes)))), "FBICode string, class_id long")
     rows = T.standardize(T.exact_split(training_table(spark, data_dir, classes)), classes=len(codes))
-    _, test = network.fit_network(rows, layers=network.layers_for(len(codes)))
-    scored = cut_lineage(test.select("label", "prediction"))
-    _write_confusion(scored, report_dir)
+    fitted = network.fit_network(rows, layers=network.layers_for(len(codes)))
+    scored = cut_lineage(fitted.test.select("label", "prediction"))
+    E.confusion_counts(scored).write.parquet(f"{report_dir or new_run_folder(spark, 'network_report')}/confusion")
     report = cut_lineage(E.class_report(scored).withColumnRenamed("code", "class_id"))
     figures = [F.coalesce(c, F.lit(0)).alias(c) for c in ("support", "predicted", "correct")]
     figures += [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")]
@@ -308,13 +314,11 @@ def offence_network_five(
     return classes.join(report, "class_id", "left").select(F.col("FBICode").alias("code"), "class_id", *figures, accuracy)
 
 
-def network_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_confusion(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Test rows per true and predicted class of the offence network."""
-    _, test = _network(spark, data_dir)
-    return E.confusion_counts(test.select("label", "prediction"))
+    return spark.read.parquet(f"{_network(spark, data_dir, report_dir)}/confusion")
 
 
-def training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_loss(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """The network's training loss per iteration."""
-    model, _ = _network(spark, data_dir)
-    return spark.createDataFrame(network.loss_history(model), "iteration int, loss double")
+    return spark.read.parquet(f"{_network(spark, data_dir, report_dir)}/loss")

@@ -13,6 +13,9 @@ stopped at any point and restarted neither loses nor repeats a row.
   one row per district-month-year key, a number bounded by the calendar.
 - ``ingest_stream`` parses each batch of raw extract lines and writes its kept
   training lines under the batch id.
+- ``alert_stream`` keeps the records of each district and week, and raises and withdraws
+  alerts for unusually busy weeks.
+- ``score_stream`` scores new reports with a saved arrest forest.
 
 Per-batch outputs go to a new folder per attempt (``batch=<id>/attempt=<uuid>``);
 nothing is overwritten or deleted. A batch replayed after a restart writes a
@@ -27,7 +30,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions import calendar_day
+from blotter.models import saved
 from blotter.operators import reports
+from blotter.operators.alerts import alert_changes, week_of, weekly_alerts
 from blotter.operators.training_rows import training_rows
 from blotter.sources.tables import REPORT_COLUMNS, union_by_name
 
@@ -133,6 +139,49 @@ def ingest_stream(
     )
 
 
+def alert_stream(
+    spark: SparkSession, paths: list[str], out: str, checkpoint: str, weeks_before: int = 8,
+    files_per_batch: int = FILES_PER_BATCH,
+):
+    """Start watching every district for busy weeks as reports arrive, however late.
+
+    Repeats of a record count once: its district, week and ID stay in the streaming state,
+    one small row each. After every batch all weeks are written to ``weeks`` and what changed
+    in the alerts to ``alerts``, so an alert that late rows undo is withdrawn there.
+    """
+    valid = reports.valid(report_stream(spark, paths, files_per_batch))
+    dated = valid.select(F.col("District").alias("district"), week_of(calendar_day("Date")).alias("week"), "ID")
+    records = dated.where("week IS NOT NULL").dropDuplicates(["district", "week", "ID"])
+    weeks = records.groupBy("district", "week").agg(F.count("*").alias("incidents"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        weekly_alerts(batch, weeks_before).write.parquet(attempt_folder(f"{out}/weeks", batch_id))
+        now = read_batches(spark, f"{out}/weeks", only=batch_id)
+        earlier = read_batches(spark, f"{out}/weeks", only=batch_id - 1) if batch_id else None
+        alert_changes(now, earlier).write.parquet(attempt_folder(f"{out}/alerts", batch_id))
+
+    return (
+        weeks.writeStream.outputMode("complete")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def score_stream(
+    spark: SparkSession, path: str, model_dir: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+):
+    """Start appending the arrest probability of every new report to ``out``, by a saved forest."""
+    rows = reports.enrich(union_by_name([read_table_stream(spark, path, files_per_batch)], REPORT_COLUMNS))
+    return (
+        saved.score(rows, model_dir).writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(out)
+    )
+
+
 def attempt_folder(out: str, batch_id: int) -> str:
     """A new folder for one attempt at writing one micro-batch's output."""
     # A letter first keeps the attempt id text when partition values are inferred.
