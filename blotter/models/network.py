@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ HIDDEN = (50, 50, 50)
 LAYERS = (8, *HIDDEN, 4)
 SEED = 6
 # Without weight decay a long run overfits small training sides, so its length is chosen
-# on held-out training rows: from FIRST_ITERATIONS on it doubles as long as that helps.
+# on held-out training rows: from FIRST_ITERATIONS on it grows by half as long as that helps.
 FIRST_ITERATIONS, MAX_ITERATIONS = 20, 1000
-TASK_ROWS = 5_000
+TASK_ROWS = 1_000
 
 
 def _estimator(layers: tuple[int, ...], seed: int, iterations: int) -> MultilayerPerceptronClassifier:
@@ -42,20 +43,22 @@ class FittedNetwork:
 
 
 def _fit_until_best(train: DataFrame, layers: tuple[int, ...], seed: int) -> tuple[MultilayerPerceptronClassificationModel, list[float]]:
-    """Fit on four fifths of the training rows until the others are predicted no better.
+    """Fit on four fifths of the training rows until the others' log loss falls no further.
 
     Every step goes on from the weights of the one before; the model of the best step is kept.
     """
     held_out = F.pmod(F.xxhash64(F.lit(seed), "features"), F.lit(5)) == 0
     fitting, checking = train.where(~held_out), train.where(held_out)
-    done, best, found, losses = 0, -1.0, None, []
+    log_loss = MulticlassClassificationEvaluator(metricName="logLoss")
+    done, best, found, losses = 0, float("inf"), None, []
     while done < MAX_ITERATIONS:
-        estimator = _estimator(layers, seed, min(done or FIRST_ITERATIONS, MAX_ITERATIONS - done))
+        estimator = _estimator(layers, seed, min(done // 2 or FIRST_ITERATIONS, MAX_ITERATIONS - done))
         model = (estimator if found is None else estimator.setInitialWeights(found.weights)).fit(fitting)
-        right = model.transform(checking).agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
-        if found is not None and (right is None or right <= best):
+        unseen = model.transform(checking)
+        loss = best if unseen.isEmpty() else log_loss.evaluate(unseen)
+        if found is not None and loss >= best:
             break
-        done, best, found = done + estimator.getMaxIter(), -1.0 if right is None else right, model
+        done, best, found = done + estimator.getMaxIter(), loss, model
         # The first loss of a further step is the last one of the step before.
         losses += model.summary().objectiveHistory[bool(losses) :]
     return found, losses
