@@ -15,7 +15,8 @@ import hashlib
 import heapq
 import math
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "format")
 #: Runs that could be a credential, as short as those after ``password=`` may be.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
-#: Words in usual case, numbers, words with a short number, and chains of these.
+#: Words in usual case, numbers, words with a short number, and chains of these: examples of
+#: ordinary runs. Others may be secrets and teach nothing; every run is scored.
 PLAIN = re.compile(r"[+/_.=-]*(?:(?:[0-9]+|(?:[A-Z]+|[A-Z]?[a-z]+)[0-9]{0,4})(?:[+/_.=-]+|$))+")
-#: Letters and digits by class; other characters stand for themselves.
-CLASSES = str.maketrans(
-    {**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "g"),
-     **dict.fromkeys("ABCDEF", "A"), **dict.fromkeys("GHIJKLMNOPQRSTUVWXYZ", "G")}
+DIGITS = dict.fromkeys("0123456789", "0")
+#: Two views of a credential's format: where letters or digits stand, and which of them are
+#: hexadecimal. Other characters stand for themselves.
+FORMATS = (
+    dict.fromkeys("0123456789abcdefghijklmnopqrstuvwxyz", "x"),
+    dict.fromkeys("0123456789abcdef", "0") | dict.fromkeys("ghijklmnopqrstuvwxyz", "g"),
 )
 END = "$"
 
@@ -57,34 +61,53 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 class Automaton:
-    """A deterministic probabilistic automaton over character classes.
+    """A deterministic probabilistic automaton over characters or classes of them.
 
     ``counts[s]`` holds how often each symbol (``END`` for the end) left state ``s`` and
-    ``following[s]`` where it leads.
+    ``following[s]`` where it leads. ``classes`` maps characters, without regard to case, to
+    symbols that stand for several. States are only merged if the same symbol leads to them,
+    so that it is never forgotten which letter came before.
     """
 
-    def __init__(self, examples: list[str], alpha: float = 0.05, merge: bool = True):
+    def __init__(self, examples: list[str], classes: dict[str, str], alpha: float = 0.05):
+        self.classes = str.maketrans(classes)
         self.counts: list[dict[str, int]] = [{}]
         self.following: list[dict[str, int]] = [{}]
+        self.last = [""]
         for text in examples:
             state = 0
-            for symbol in text.translate(CLASSES):
+            for symbol in text.lower().translate(self.classes):
                 self._count(state, symbol)
                 if symbol not in self.following[state]:
                     self.following[state][symbol] = len(self.counts)
                     self.counts.append({})
                     self.following.append({})
+                    self.last.append(symbol)
                 state = self.following[state][symbol]
             self._count(state, END)
         self.bound = math.sqrt(0.5 * math.log(2 / alpha))
-        if merge:
-            self._merge_states()
+        self._merge_states()
+        sizes = Counter(classes.values())
+        # Letters and digits without regard to case, six other characters and the end.
+        alphabet = 36 - len(classes) + len(sizes) + 7
+        # What each symbol adds to the log-likelihood, and the state after it. One that never
+        # left a state counts as half an example there, one that no example has as half among all.
+        unseen = {symbol: self.last.index(symbol) for symbol in dict.fromkeys(self.last)}
+        self.steps = []
+        for counts, following in zip(self.counts, self.following, strict=True):
+            total = math.log(sum(counts.values()) + alphabet / 2)
+            known = {s: (math.log(n + 0.5) - total - math.log(sizes.get(s, 0) or 1), following.get(s, 0)) for s, n in counts.items()}
+            rest = {s: (math.log(0.5) - total - math.log(sizes.get(s, 0) or 1), unseen.get(s, 0)) for s in {*unseen, END} - {""}}
+            self.steps.append(rest | known)
+        self.unseen = math.log(0.5) - math.log(sum(map(len, examples)) + alphabet), 0
 
     def _count(self, state: int, symbol: str, n: int = 1) -> None:
         self.counts[state][symbol] = self.counts[state].get(symbol, 0) + n
 
     def _compatible(self, a: int, b: int) -> bool:
         """Whether the shares of every symbol, here and further on, may be the same."""
+        if self.last[a] != self.last[b]:
+            return False
         todo = [(a, b)]
         while todo:
             a, b = todo.pop()
@@ -129,42 +152,51 @@ class Automaton:
                 kept.append(state)
                 edge += [(state, s) for s in sorted(self.following[state])]
         names = {s: i for i, s in enumerate(kept)}
+        self.last = [self.last[s] for s in kept]
         self.counts = [self.counts[s] for s in kept]
         self.following = [{c: names[t] for c, t in self.following[s].items()} for s in kept]
 
     def score(self, text: str) -> float:
-        """Mean log-likelihood of a symbol; unseen symbols count as half an example."""
+        """The log-likelihood of a text."""
         state, total = 0, 0.0
-        symbols = text.translate(CLASSES) + END
-        for symbol in symbols:
-            counts = self.counts[state]
-            total += math.log((counts.get(symbol, 0) + 0.5) / (sum(counts.values()) + 8))
-            state = self.following[state].get(symbol, 0)
-        return total / len(symbols)
+        for symbol in text.lower().translate(self.classes) + END:
+            likelihood, state = self.steps[state].get(symbol, self.unseen)
+            total += likelihood
+        return total
 
 
 class Formats:
-    """Automata of credential kinds beside one of ordinary runs."""
+    """Automata of credential kinds beside one of ordinary runs.
+
+    A credential's letters are as good as random, so its kind's automaton knows formats only;
+    that of ordinary runs knows which letters follow each other. Runs of digits alone look
+    like any number to both and are not taken for secrets.
+    """
 
     def __init__(self, credentials: dict[str, list[str]], ordinary: list[str]):
-        examples = [x for _, x in sorted(credentials.items()) if x]
-        self.kinds = [Automaton(x) for x in examples]
-        self.ordinary = Automaton(ordinary)
-        # Each half of the examples is scored by what the other half alone teaches.
-        halves = [(x[i::2], x[1 - i :: 2]) for x in examples if len(x) > 1 for i in (0, 1)]
-        unseen = [self._margin(x, [kind]) for taught, rest in halves for kind in [Automaton(taught)] for x in rest]
-        own = sorted(unseen or [self._margin(x, self.kinds) for texts in examples for x in texts])
-        low = own[len(own) // 100] if own else math.inf
-        high = max((self._margin(x, self.kinds) for x in ordinary), default=low)
-        #: Halfway between the ordinary runs and all but a hundredth of the credentials.
-        self.least = high if high >= low else (high + low) / 2
-
-    def _margin(self, text: str, kinds: list[Automaton]) -> float:
-        return max((k.score(text) for k in kinds), default=-math.inf) - self.ordinary.score(text)
+        self.kinds = [Automaton(x, view) for _, x in sorted(credentials.items()) if x for view in FORMATS]
+        self.ordinary = Automaton(ordinary, DIGITS)
+        high = max((self._margin(x) for x in ordinary), default=0.0)
+        #: Runs are many and secrets few, so the examples' own margin is not enough.
+        self.least = max(high, 0.0) + math.log(len(ordinary) + 1)
+
+    def _margin(self, text: str) -> float:
+        return max((k.score(text) for k in self.kinds), default=-math.inf) - self.ordinary.score(text)
 
     def is_secret(self, text: str) -> bool:
-        """Whether the format is a credential's; plain words and numbers have no such format."""
-        return bool(self.kinds) and not PLAIN.fullmatch(text) and self._margin(text, self.kinds) > self.least
+        """Whether a credential's format makes the text that much likelier than ordinary writing does."""
+        return self._margin(text) > self.least
+
+
+def free_runs(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, str]]:
+    """(start, run) of all runs of credential characters that touch none of the ordered spans."""
+    at = reach = 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            reach = max(reach, spans[at][2])
+            at += 1
+        if reach <= m.start():
+            yield m.start(), m[0]
 
 
 def runs_by_label(text: str) -> list[tuple[str, str]]:
@@ -176,10 +208,7 @@ def runs_by_label(text: str) -> list[tuple[str, str]]:
             found.append(("assign", ASSIGNED.match(text, start)[2]))
         elif KINDS[kind] == "access":
             found.append(("access", text[start:end]))
-    for m in CANDIDATE.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in spans):
-            found.append(("ordinary", m[0]))
-    return found
+    return found + [("ordinary", run) for _, run in free_runs(text, spans)]
 
 
 def fit_formats(docs: DataFrame, most: int = 2000) -> Formats:
@@ -213,13 +242,8 @@ def fit_formats(docs: DataFrame, most: int = 2000) -> Formats:
 def all_spans(text: str, is_secret: Callable[[str], bool]) -> list[tuple[int, int, int]]:
     """Plain spans and those of other runs that look like a credential."""
     spans = base_spans(text)
-    if not any(map(is_secret, set(CANDIDATE.findall(text)))):
-        return spans
-    taken = [(start, end) for start, _, end in spans]
-    for m in CANDIDATE.finditer(text):
-        if is_secret(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken):
-            spans.append((m.start(), KINDS.index("format"), m.end()))
-    return sorted(spans)
+    more = [(start, KINDS.index("format"), start + len(run)) for start, run in free_runs(text, spans) if is_secret(run)]
+    return sorted(spans + more)
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:

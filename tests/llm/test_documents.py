@@ -169,6 +169,21 @@ def test_secrets_without_keywords(table):
     assert sum(found[i] == "format:0:20,format:21:35" for i in range(10, 400)) >= 380
 
 
+def test_secrets_of_letters_only(table, texts):
+    """Keys without a digit are scored like all others; the keys and words are made up."""
+    rng = random.Random(6)
+    parts = ["ver", "ein", "lich", "keit", "tion", "the", "and", "re", "ment", "ing", "stein", "au", "ble", "con"]
+    word = lambda: "".join(rng.choice(parts) for _ in range(rng.randrange(2, 6)))
+    key = lambda letters: "".join(rng.choice(letters) for _ in range(32))
+    hexadecimal, small = "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, f"password={key(hexadecimal)} " + " ".join(word() for _ in range(100))) for i in range(20)]
+    formats = secrets.fit_formats(table(rows))
+    assert sum(formats.is_secret(key(small)) + formats.is_secret(key(small.upper())) for _ in range(200)) >= 390
+    assert not any(formats.is_secret(word()) for _ in range(5000))
+    dump = " ".join(key(small + hexadecimal) for _ in range(20_000))
+    assert len(secrets.all_spans(dump, formats.is_secret)) >= 19_900
+
+
 def test_licenses(docs, table):
     notice = licenses.NOTICES["BSD"].replace("source and binary", "source, binary").upper()
     rows = table([(0, f"ä {notice}. Released under the MIT License."), (1, None), (2, ""), (3, "Released under a tree")])
