@@ -8,6 +8,7 @@ ones that fill the remaining words are taken.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,11 @@ from blotter.session import cut_lineage
 #: Ranks are summed in this many slices per source, so that only the documents of the
 #: slice in which a target falls are ever put in order.
 SLICES = 1 << 14
+#: Documents on either side of a sample's end among which the best fit is chosen, and the
+#: number of different sums that are told apart there.
+CHOSEN, SUMS = 100, 1 << 20
+#: Words of a document that is half as likely to be sampled, in odds, as a very short one.
+LONG = 1000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -63,16 +69,17 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies`` added.
 
-    ``preference`` (positive, 1 by default) multiplies a document's odds of inclusion.
-    The sample stops below its words; one more document, that which comes closest to the
-    gap, is added if that brings the source nearer to its target. Documents without words
+    ``preference`` (positive) multiplies a document's odds of inclusion. By default long
+    documents have lower odds, so that few of them don't make up a source's sample; ``LONG``
+    words halve them. Of the documents ranked around the end of the sample those are taken
+    that bring the source closest to its target, the first ones if there is a choice. Documents without words
     get no copies from the sample; documents of the null source are a source of their own.
     Repeated rows are ranked alike and counted one by one. Other columns pass unchanged;
     columns of the input that carry an added name are replaced. The result is the same for
     any partitioning and rerun.
     """
     added = ("size", "source_size", "target", "copies")
-    odds = F.col("_draw") / (1 - F.col("_draw")) / (F.lit(1.0) if preference is None else preference)
+    odds = F.col("_draw") / (1 - F.col("_draw")) / (LONG / (LONG + F.col("size")) if preference is None else preference)
     sized = (
         docs.drop(*added)
         .withColumn("size", word_count(F.col("text")))
@@ -84,7 +91,7 @@ def mix_sources(
     targets = source_targets(units.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     plan = checked_broadcast(_sample_ends(units, targets).withColumnRenamed("source", "_source"))
     inclusion = F.col("_part") / (1 - F.col("_part"))
-    sampled = (F.try_divide("_odds", inclusion) < F.col("_end")) | (F.col("_odds") == F.col("_extra"))
+    sampled = (F.try_divide("_odds", inclusion) < F.col("_from")) | F.array_contains("_chosen", F.col("_odds"))
     return (
         sized.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
         .withColumn("copies", (F.col("_whole") + F.coalesce(sampled, F.lit(False)).cast("long")).cast("long"))
@@ -95,8 +102,7 @@ def mix_sources(
 def _sample_ends(units: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: whole copies, the part of a copy left, and where its sample ends.
 
-    ``_end`` is the first rank left out, ``_extra`` the odds of the one document added to
-    fill the gap (null if none comes closer).
+    Documents ranked before ``_from`` are taken, and those with the odds ``_chosen``.
     """
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = targets.withColumn("_whole", F.floor(rate)).withColumn("_part", rate - F.col("_whole"))
@@ -131,22 +137,46 @@ def _sample_ends(units: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumnRenamed("source", "_s")
     )
     ends = checked_broadcast(ends)
-    distance = F.abs(F.col("size") - F.col("_gap"))
-    extra = (
-        ranked.join(ends, F.col("source").eqNullSafe(F.col("_s")))
-        .where((F.col("_rank") >= F.col("_end")) & (distance < F.col("_gap")))
-        .groupBy("source")
-        .agg(F.min(F.struct(distance, "_odds"))["_odds"].alias("_extra"))
+    # Those ranked next to the end on either side are chosen anew, to come closest to the target.
+    side = Window.partitionBy("source", "_sure").orderBy(F.when(F.col("_sure"), -F.col("_rank")).otherwise(F.col("_rank")), "_odds")
+    near = (
+        ranked.join(ends, F.col("source").eqNullSafe(F.col("_s")) & F.col("_end").isNotNull())
+        .withColumn("_sure", F.col("_rank") < F.col("_end"))
+        .withColumn("_n", F.row_number().over(side))
+        .where(F.col("_n") <= CHOSEN)
+        .select("source", "_rank", "_odds", "size", "_sure", "_gap")
     )
+    chosen = near.groupBy("source").applyInPandas(_closest, "source string, _from double, _chosen array<double>")
     same_source = F.col("_source").eqNullSafe(F.col("_s"))
     return (
         plan.join(ends, same_source, "left")
         .drop("_s")
-        .join(extra.withColumnRenamed("source", "_s"), same_source, "left")
-        .select(F.col("_source").alias("source"), "source_size", "target", "_whole", "_part", "_end", "_extra")
+        .join(chosen.withColumnRenamed("source", "_s"), same_source, "left")
+        .select(F.col("_source").alias("source"), "source_size", "target", "_whole", "_part", "_from", "_chosen")
     )
 
 
+def _closest(rows: pd.DataFrame) -> pd.DataFrame:
+    """Choose documents whose sizes add up to what is left of the target, or nearly so."""
+    rows = rows.sort_values(["_rank", "_odds"])
+    unit = int(rows["size"].sum()) // SUMS + 1
+    goal = round(float(rows["_gap"].iloc[0] + rows["size"][rows["_sure"]].sum()) / unit)
+    sizes = [round(size / unit) for size in rows["size"]]
+    # Bit n is set if some of the documents from here on have n words.
+    sums = [1]
+    for size in reversed(sizes):
+        sums.append(sums[-1] | sums[-1] << size)
+    below, above = sums[-1] & ((2 << goal) - 1), sums[-1] >> goal
+    low, high = below.bit_length() - 1, goal + (above & -above).bit_length() - 1
+    left = high if above and high - goal < goal - low else low
+    chosen = []
+    for i, (size, odds) in enumerate(zip(sizes, rows["_odds"], strict=True), 2):
+        if size <= left and sums[-i] >> (left - size) & 1:
+            chosen.append(odds)
+            left -= size
+    return pd.DataFrame({"source": rows["source"][:1], "_from": rows["_rank"][:1], "_chosen": [chosen]})
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of every document, repeats counted."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")

@@ -17,6 +17,7 @@ import numpy as np
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.llm.text import map_rows
 
@@ -24,6 +25,10 @@ from blotter.llm.text import map_rows
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space that a cut before each blank would break up.
 _RUNS = re.compile(r"\s (?:\s|$)")
+#: The vocabulary's one added token; its id follows those of the ranks.
+ADDED = "<|endoftext|>"
+#: Bytes of text that a partition holds at least, if there is as much.
+PARTITION_BYTES = 4 << 20
 #: Pieces of text whose ids a task remembers.
 REMEMBERED = 200_000
 
@@ -44,12 +49,15 @@ class Ids:
 
     def __init__(self, path: str):
         self.encoding = _encoding(path)
+        self.added = np.array([self.encoding.n_vocab], "<u4").tobytes()
         self.seen: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if ADDED in text:
+            return self.added.join([self(part) for part in text.split(ADDED)])
         if _RUNS.search(text):
             return self.whole(text)
         pieces, seen = text.split(" "), self.seen
@@ -110,9 +118,10 @@ def pack(
     """Pieces of documents and their places in sequences of at most ``capacity`` tokens.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset, ids``. A
-    document is its text's ids and ``end_id``; null text is empty. Only documents longer
+    document is its text's ids and ``end_id``; null text is empty. ``<|endoftext|>`` in a text is one token. Only documents longer
     than a sequence are cut, and then the first piece is the shorter one. Each partition
     fills sequences of its own, so nothing is shuffled and a lost task is simply run again;
+    small partitions are put together first, as each leaves some sequences half empty;
     repeated rows are packed once each. Other columns of the input are ignored.
     ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken`` (default: ``$TOKENIZER_DIR``) and must
     be readable on executors.
@@ -142,8 +151,9 @@ def pack(
                 start, length, piece = start + length, capacity, piece + 1
         return out
 
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return map_rows(
-        docs.select("doc_id", "text"),
+        docs.select("doc_id", "text").coalesce(size // PARTITION_BYTES + 1),
         place,
         "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, ids binary",
     )

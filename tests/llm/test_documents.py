@@ -138,6 +138,23 @@ def test_mixing(table):
     assert mixed.select("doc_id", "copies").exceptAll(again.select("doc_id", "copies")).isEmpty()
 
 
+def test_mixing_fills_what_a_long_document_leaves(table):
+    """Sources of few documents, one of them very long, still meet their targets."""
+    rng = random.Random(2)
+    sizes = {source: [rng.randrange(1, 40) for _ in range(60)] + [rng.randrange(500, 1500)] for source in "abcdefgh"}
+    rows = [(1000 * ord(s) + i, "w " * n, s) for s, own in sizes.items() for i, n in enumerate(own)]
+    mixed = mixing.mix_sources(table(rows, "doc_id long, text string, source string"))
+    found = mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("copies").alias("most")).collect()
+    assert all(abs(r.taken - r.target) <= 3 and r.most <= 2 for r in found), found
+
+
+def test_packing_wastes_little_in_small_partitions(table):
+    rng = random.Random(7)
+    docs = table([(i, "a b " * rng.randrange(5, 900)) for i in range(2000)])
+    packed = packing.pack(docs.repartition(256)).agg(F.countDistinct("sequence_id").alias("n"), F.sum("length").alias("tokens")).first()
+    assert packed.n <= 1.02 * packed.tokens / 1024 + 1
+
+
 def test_secrets(table):
     rng = random.Random(3)
     code = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
