@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.vectors import BLOCK, QUERY_BLOCK, best_of, search_blocks, usable
+from blotter.llm.vectors import SIZES, best_of, search_blocks, usable
 
 #: Points of a leaf, and children of a node, at most; what more children would separate
 #: is left to the nearest ones, whose radii then say so.
@@ -52,8 +52,8 @@ def cover_tree(vectors: np.ndarray, points: np.ndarray | None = None, scale: flo
     return node
 
 
-def highest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, held: np.ndarray, k: int):
-    """For each query the ids and scores of its ``k`` highest inner products in ``held``."""
+def highest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, held: np.ndarray, tree: Node, k: int):
+    """For each query the ids and scores of its ``k`` highest inner products in ``held``, whose tree is given."""
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
     best = np.full((len(queries), k), -np.inf)
 
@@ -81,7 +81,7 @@ def highest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, held: n
         between += a.radius * np.sqrt(b.centre @ b.centre) + b.radius * np.sqrt(a.centre @ a.centre)
         return between + 1e-9 * abs(between)  # for the rounding of roots
 
-    descend(cover_tree(queries), cover_tree(held))
+    descend(cover_tree(queries), tree)
     return best_ids, best
 
 
@@ -92,23 +92,28 @@ def top_products(
     scale: int = 256,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    sizes: tuple[int, int] = (BLOCK, QUERY_BLOCK),
+    sizes: tuple[int, int] = SIZES,
 ) -> DataFrame:
     """The ``k`` highest integer inner products of each query with the other rows.
 
     Components become ``floor(scale * x)``. Queries are the rows whose id ``every``
-    divides. Ties go to smaller ids; repeated rows count each. Null vectors and those with
+    divides. Ties go to smaller ids. Repeated rows count each as answers, and once as queries. Null vectors and those with
     null or non-finite components take no part. Sums are exact below 2 ** 53.
     """
     rows = usable(vectors, id_column, vector_column)
     rows = rows.withColumn("v", F.transform("v", lambda x: F.floor(scale * x).cast("double")))
 
-    def search(query_ids, queries, ids, held):
-        best_ids, best = highest(query_ids, queries, ids, held, k)
-        known = np.isfinite(best)
-        return [(np.repeat(query_ids, known.sum(axis=1)), best_ids[known], best[known].astype(np.int64))]
+    def index(ids, held):
+        tree = cover_tree(held)
 
-    return search_blocks(rows, F.col("vec_id") % every == 0, k, "long", search, sizes)
+        def search(query_ids, queries):
+            best_ids, best = highest(query_ids, queries, ids, held, tree, k)
+            known = np.isfinite(best)
+            return [(np.repeat(query_ids, known.sum(axis=1)), best_ids[known], best[known].astype(np.int64))]
+
+        return search
+
+    return search_blocks(rows, F.col("vec_id") % every == 0, k, "long", index, sizes)
 
 
 def top_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

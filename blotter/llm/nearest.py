@@ -13,12 +13,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.vectors import BLOCK, QUERY_BLOCK, best_of, search_blocks, usable
+from blotter.llm.vectors import SIZES, best_of, search_blocks, usable
+
+
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """Lengths of the vectors, whose squares may lie beyond a double's range."""
+    top = np.abs(vectors).max(axis=1)
+    return top * np.linalg.norm(vectors / top[:, None], axis=1)
 
 
 def by_length(vectors: np.ndarray, ratio: float = 1.1) -> list[np.ndarray]:
     """Places of the vectors in groups whose lengths differ by no more than ``ratio``."""
-    lengths = np.linalg.norm(vectors, axis=1)
+    lengths = lengths_of(vectors)
     group = np.floor(np.log(lengths.max() / lengths) / np.log(ratio))
     return [np.flatnonzero(group == g) for g in np.unique(group)]
 
@@ -32,7 +38,7 @@ class SortedProjections:
 
     def __init__(self, vectors: np.ndarray, directions: int = 96, seed: int = 7):
         self.vectors = vectors
-        lengths = np.linalg.norm(vectors, axis=1)
+        lengths = lengths_of(vectors)
         longest = lengths.max()
         rest = np.sqrt(np.maximum(0.0, 1 - (lengths / longest) ** 2))
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, directions))
@@ -61,7 +67,7 @@ class SortedProjections:
         """
         if least >= len(self.vectors):
             return np.arange(len(self.vectors)), width
-        at = np.append(query / np.linalg.norm(query), 0.0) @ self.lines
+        at = np.append(query / lengths_of(query[None])[0], 0.0) @ self.lines
         while True:
             ends = np.array([np.searchsorted(a, (x - width, x + width)) for a, x in zip(self.sorted, at, strict=True)])
             found = np.flatnonzero(self.collisions(ends) >= threshold * len(at))
@@ -78,36 +84,41 @@ def nearest(
     threshold: float = 0.8,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    sizes: tuple[int, int] = (BLOCK, QUERY_BLOCK),
+    sizes: tuple[int, int] = SIZES,
 ) -> DataFrame:
     """The ``k`` rows found with the largest inner product with each query.
 
     Queries are the rows whose id ``every`` divides; a query is no neighbour of itself.
     Windows widen until ``share`` of the rows of like length in a block, and ``10 * k`` at
-    least, are candidates; all of these are compared in double precision. Ties go to smaller ids;
-    repeated rows count each. Null and zero vectors and those with null or non-finite
+    least, are candidates; all of these are compared in double precision. Ties go to smaller ids.
+    Repeated rows count each as neighbours, and once as queries. Null and zero vectors and those with null or non-finite
     components take no part.
     """
     rows = usable(vectors, id_column, vector_column).where(F.exists("v", lambda x: x != 0))
 
-    def search(query_ids, queries, ids, held):
-        groups, found = by_length(held), []
+    def index(ids, held):
+        groups = by_length(held)
         indexes, widths = [SortedProjections(held[g]) for g in groups], [1.0] * len(groups)
-        for query_id, query in zip(query_ids, queries, strict=True):
-            places = []
-            for i, (group, index) in enumerate(zip(groups, indexes, strict=True)):
-                least = int(share * len(group)) + 10 * k
-                near, widths[i] = index.candidates(query, least, threshold, widths[i] / 1.2)
-                places.append(group[near])
-            places = np.concatenate(places)
-            places = places[ids[places] != query_id]
-            # Summed row by row, so that equal vectors get equal scores.
-            scores = (held[places] * query).sum(axis=1)
-            best = best_of(ids[places], scores, k)
-            found.append((np.full(len(best), query_id), ids[places][best], scores[best]))
-        return found
-
-    return search_blocks(rows, F.col("vec_id") % every == 0, k, "double", search, sizes)
+
+        def search(query_ids, queries):
+            found = []
+            for query_id, query in zip(query_ids, queries, strict=True):
+                places = []
+                for i, (group, arrays) in enumerate(zip(groups, indexes, strict=True)):
+                    least = int(share * len(group)) + 10 * k
+                    near, widths[i] = arrays.candidates(query, least, threshold, widths[i] / 1.2)
+                    places.append(group[near])
+                places = np.concatenate(places)
+                places = places[ids[places] != query_id]
+                # Summed row by row, so that equal vectors get equal scores.
+                scores = (held[places] * query).sum(axis=1)
+                best = best_of(ids[places], scores, k)
+                found.append((np.full(len(best), query_id), ids[places][best], scores[best]))
+            return found
+
+        return search
+
+    return search_blocks(rows, F.col("vec_id") % every == 0, k, "double", index, sizes)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,27 @@
 """Blocks of vectors for searches of a query set against all rows.
 
-Vectors are dealt to blocks of bounded size by a hash of their id. Each block of queries
-meets each block of vectors in one task, which returns its nearest few; these are ranked
-together per query. No task holds more than two blocks.
+Vectors are dealt to blocks of bounded size by a hash of their id. Each block is held by one
+task, and every query passes by it: the rows themselves are shuffled once, and only the
+queries are copied. Each block returns its nearest few, which are ranked together per
+query. A task holds one block and one batch of queries at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors and queries in a block, on average.
-BLOCK, QUERY_BLOCK = 32_768, 1024
+#: Rows of a block. Blocks grow from the first size to the second once there are ``SPREAD``
+#: of them, so that up to some millions of rows each query is copied no more often than that.
+SIZES, SPREAD = (16_384, 60_000), 64
+
+#: Finds the best of one block for a batch of queries: ids and vectors in, and arrays of
+#: query ids, row ids and scores out.
+Search = Callable[[np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -26,46 +32,61 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & (F.size("v") > 0))
 
 
+def block_count(rows: int, sizes: tuple[int, int] = SIZES) -> int:
+    """Number of blocks for so many rows."""
+    least, most = sizes
+    return max(1, min(SPREAD, -(-rows // least)), -(-rows // most))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, int, np.ndarray, np.ndarray]]:
+    """Rows of one kind and vector length: whether they are queries, the length, ids and a matrix."""
+    for batch in batches:
+        asked = batch["asked"].to_numpy(zero_copy_only=False)
+        ids, lengths = batch["vec_id"].to_numpy(), batch["v"].value_lengths().to_numpy()
+        for kind in np.unique(asked):
+            for length in np.unique(lengths[asked == kind]):
+                own = (asked == kind) & (lengths == length)
+                values = batch["v"].filter(pa.array(own)).flatten().to_numpy()
+                yield bool(kind), int(length), ids[own], values.reshape(-1, length)
+
+
 def search_blocks(
     rows: DataFrame,
     is_query: Column,
     k: int,
     score_type: str,
-    search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray, np.ndarray]]],
-    sizes: tuple[int, int] = (BLOCK, QUERY_BLOCK),
+    index: Callable[[np.ndarray, np.ndarray], Search],
+    sizes: tuple[int, int] = SIZES,
 ) -> DataFrame:
-    """The ``k`` best of ``search`` for each query, ranked, as (query_id, rank, vec_id, score).
+    """The ``k`` best for each query, ranked, as (query_id, rank, vec_id, score).
 
-    ``search`` gets ids and vectors of a query block and of a block of rows, and returns
-    arrays of query ids, row ids and scores. ``sizes`` are those of a block and of a query
-    block.
+    ``index`` gets the ids and vectors of a block and returns its search. Vectors of
+    different length can't be compared; each length is searched by itself. A query that
+    is repeated is asked once; of unlike vectors with its id the least is asked.
     """
-    n, n_queries = rows.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
-    blocks, query_blocks = -(-n // sizes[0]) or 1, -(-n_queries // sizes[1]) or 1
-    # Both sides need keys of one type: equal numbers of other types go to other partitions.
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    query_block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).cast("int")
-    meetings = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    data = rows.select("vec_id", "v", block.alias("b"), meetings(query_blocks).alias("q"))
-    queries = rows.where(is_query).select("vec_id", "v", query_block.alias("q"), meetings(blocks).alias("b"))
-
-    def meet(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query_id", "vec_id", "score"]
-        found = []
-        # Vectors of different length can't be compared; each length is searched by itself.
-        lengths = held["v"].map(len).to_numpy(), asked["v"].map(len).to_numpy()
-        for length in np.intersect1d(*lengths):
-            a, h = asked[lengths[1] == length].sort_values("vec_id"), held[lengths[0] == length].sort_values("vec_id")
-            found += search(a["vec_id"].to_numpy(), np.stack(a["v"]), h["vec_id"].to_numpy(), np.stack(h["v"]))
-        if not found:
-            return pd.DataFrame({c: [] for c in columns})
-        return pd.DataFrame({c: np.concatenate(x) for c, x in zip(columns, zip(*found, strict=True), strict=True)})
-
-    found = (
-        queries.groupBy("b", "q")
-        .cogroup(data.groupBy("b", "q"))
-        .applyInPandas(meet, f"query_id long, vec_id long, score {score_type}")
-    )
+    blocks = block_count(rows.count(), sizes)
+    held = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asked"), "vec_id", "v")
+    queries = rows.where(is_query).groupBy("vec_id").agg(F.min("v").alias("v"))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    queries = queries.select(every_block.alias("block"), F.lit(True).alias("asked"), "vec_id", "v")
+    # Each task has one block, whose rows come first; the queries follow.
+    both = held.union(queries).repartitionById(blocks, "block").sortWithinPartitions("asked", "vec_id")
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        searches: dict[int, Search] = {}
+        for asked, length, ids, vectors in _runs(batches):
+            if not asked:
+                kept.setdefault(length, []).append((ids, vectors))
+                continue
+            if length in kept:
+                all_ids, all_vectors = zip(*kept.pop(length), strict=True)
+                searches[length] = index(np.concatenate(all_ids), np.concatenate(all_vectors))
+            if length in searches and (found := searches[length](ids, vectors)):
+                columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+    found = both.mapInArrow(answer, f"query_id long, vec_id long, score {score_type}")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(best))
