@@ -44,17 +44,25 @@ class SortedProjections:
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, directions))
         projected = np.hstack([vectors / longest, rest[:, None]]) @ self.lines
         order = np.argsort(projected, axis=0)
-        self.sorted = np.take_along_axis(projected, order, axis=0).T.copy()
+        in_order = np.take_along_axis(projected, order, axis=0).T
+        # One array after another, each moved up beyond the one before, so that one search serves all.
+        self.reach = 1 + float(np.abs(projected).max())
+        self.starts = 2 * self.reach * np.arange(directions)
+        self.sorted = (in_order + self.starts[:, None]).ravel()
         #: Where each row stands in each sorted array.
         self.place = np.argsort(order, axis=0).T.astype(np.uint16 if len(order) < 1 << 16 else np.uint32)
-
-    def collisions(self, ends: np.ndarray) -> np.ndarray:
-        """In how many arrays each row stands within the window."""
-        low, high = ends.astype(self.place.dtype).T[:, :, None]
+        #: The same for one row in eight, from which a query's first width is judged.
+        self.some = self.place[:, ::8].copy()
+
+    def collisions(self, at: np.ndarray, width: float, place: np.ndarray) -> np.ndarray:
+        """In how many arrays each row stands within ``width`` of the query."""
+        ends = np.clip([at - width, at + width], -self.reach, self.reach) + self.starts
+        ends = np.searchsorted(self.sorted, ends) - np.arange(len(at)) * self.place.shape[1]
+        low, high = ends.astype(place.dtype)[:, :, None]
         size, parts = high - low, []
-        for at in range(0, self.place.shape[1], 4096):  # as much as a processor's cache holds
+        for start in range(0, place.shape[1], 4096):  # as much as a processor's cache holds
             # Unsigned places before the window wrap round to large ones.
-            inside = self.place[:, at : at + 4096] - low < size
+            inside = place[:, start : start + 4096] - low < size
             parts.append(np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8))
         return np.concatenate(parts)
 
@@ -68,9 +76,11 @@ class SortedProjections:
         if least >= len(self.vectors):
             return np.arange(len(self.vectors)), width
         at = np.append(query / lengths_of(query[None])[0], 0.0) @ self.lines
+        enough = threshold * len(at)
+        while 8 * np.count_nonzero(self.collisions(at, width, self.some) >= enough) < least:
+            width *= growth
         while True:
-            ends = np.array([np.searchsorted(a, (x - width, x + width)) for a, x in zip(self.sorted, at, strict=True)])
-            found = np.flatnonzero(self.collisions(ends) >= threshold * len(at))
+            found = np.flatnonzero(self.collisions(at, width, self.place) >= enough)
             if len(found) >= least:
                 return found, width
             width *= growth
