@@ -87,7 +87,9 @@ def remove_repeats(docs: DataFrame, length: int = 20, shortest: int = 10) -> Dat
         parts = map_rows(todo, lambda rows, size=size, before=before: _part_rows(rows, length, size, before), PART)
         parts = stored(parts, f"parts-{size}")
         seen = parts.groupBy("key", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-        seen = seen.where("n > 1").drop("n")
+        # Stored, so that both sides of the joins below come from tables and adaptive execution
+        # can split a passage that very many documents share.
+        seen = stored(seen.where("n > 1").drop("n"), f"seen-{size}")
         if size == length:
             break
         repeated = parts.join(seen.drop("first"), ["key", "check"], "left_semi")
