@@ -181,3 +181,23 @@ def test_area_forests_cover_all_examples(spark, sf001):
     assert 0 < sum(r.train_rows for r in rows) <= sides["train"] and 0 < sum(r.test_rows for r in rows) <= sides["test"]
     for r in rows:
         assert 0 <= r.city_accuracy <= 1 and (r.test_rows < 1000 or r.area_accuracy > r.majority_accuracy)
+
+
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    """30,000 made-up training and 3,000 test rows; the label says in which quarter of the plane a row lies."""
+    from pyspark.sql import functions as F
+
+    values = F.array(*[F.rand(i) * 2 - 1 for i in range(8)])
+    rows = spark.range(33_000, numPartitions=4).select(F.when(F.col("id") % 11 == 0, "test").otherwise("train").alias("side"), values.alias("features"))
+    label = (F.col("features")[0] > 0).cast("double") + 2 * (F.col("features")[1] > 0).cast("double")
+    return rows.withColumn("label", label)
+
+
+def test_network_fit_on_many_rows_takes_a_bounded_number_of_passes(spark, many_rows):
+    from blotter.models import batches, network
+
+    fitted = network.fit_network(many_rows)
+    assert 2 < len(fitted.losses) <= batches.PASSES + 1
+    assert fitted.losses[-1] < 0.2 * fitted.losses[0]
+    assert fitted.test.where("label = prediction").count() > 0.95 * fitted.test.count()
