@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import calendar_day, strip_quotes, to_double
-from blotter.operators.dimensions import checked_broadcast
 from blotter.session import cut_lineage
 
 #: Area columns that can be restored, and the names of the columns that say from where.
@@ -84,7 +83,10 @@ def restore_areas(incidents: DataFrame, limit: float = 1320.0) -> DataFrame:
         found = best if found is None else found.unionByName(best)
         left = cut_lineage(left.join(best, place, "left_anti"))
     by_place = found.groupBy("x", "y").agg(*[F.max(F.when(F.col("area") == c, F.col("nearest.from"))).alias(f"new_{c}") for c in AREAS])
-    filled = rows.join(checked_broadcast(by_place), ["x", "y"], "left")
+    # Only rows with a place and a gap are looked up. Both sides grow with the input, so none is broadcast.
+    gap = F.col("x").isNotNull() & F.col("y").isNotNull() & (is_missing("District") | is_missing("Ward") | is_missing("CommunityArea"))
+    looked_up = rows.where(gap).join(by_place.hint("merge"), ["x", "y"], "left")
+    filled = looked_up.unionByName(rows.where(~gap), allowMissingColumns=True)
     use = lambda c: is_missing(c) & F.col(f"new_{c}").isNotNull()
     restored = [F.when(use(c), F.col(f"new_{c}.value")).otherwise(F.col(c)).alias(c) for c in AREAS]
     return filled.select("ID", *restored, *[F.when(use(c), F.col(f"new_{c}.ID")).alias(name) for c, name in AREAS.items()])

@@ -19,3 +19,17 @@ CASES = [
 def test_job_matches_its_sql(spark, request, job, sql, data):
     folder = request.getfixturevalue(data)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_restored_areas_are_joined_without_copying_them_to_every_task(spark):
+    from blotter.operators import repairs
+
+    schema = "ID string, District string, Ward string, CommunityArea string, XCoordinate string, YCoordinate string"
+    rows = [("1", "7.0", "2.0", "3.0", "1000.0", "1000.0"), ("2", None, "5.0", "", "1010.0", "1000.0"), ("3", None, "4.0", "6.0", None, "1000.0")]
+    restored = repairs.restore_areas(spark.createDataFrame(rows, schema), 1320.0)
+    assert "BroadcastHashJoin" not in restored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, restored.collect())) == [
+        ("1", "7.0", "2.0", "3.0", None, None, None),
+        ("2", "7.0", "5.0", "3.0", "1", None, "1"),
+        ("3", None, "4.0", "6.0", None, None, None),
+    ]
