@@ -10,11 +10,12 @@ table instead of recomputing the whole feature plan on each pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.session import cut_lineage, new_run_folder
@@ -33,6 +34,8 @@ MIN_INFO_GAIN = 0.002
 
 @dataclass
 class FittedModel:
+    """The model, the feature at each position of its vectors, and the assembled test rows."""
+
     model: object
     features: tuple[str, ...]
     test: DataFrame
@@ -60,6 +63,33 @@ def _max_bins(categories: dict[str, int]) -> int:
     return max([32, *[v + 1 for v in categories.values()]])
 
 
+def orders(values: int) -> list[list[int]]:
+    """Orders of the numbers below ``values`` in which every way to part them in two is a cut.
+
+    Six values can be parted in 31 ways, and a dozen orders hold them all.
+    """
+    every = frozenset(range(values))
+    missing = {frozenset(c) for size in range(1, values) for c in combinations(range(values), size)}
+    found = []
+    while missing or not found:
+        # The order runs through one missing part, and wherever it can through others.
+        part = min(missing, key=lambda p: (abs(2 * len(p) - values), sorted(p)), default=every)
+        order: list[int] = []
+        for within in (part, every):
+            while rest := within.difference(order):
+                order.append(min(rest, key=lambda x: (frozenset((*order, x)) not in missing, x)))
+        found.append(order)
+        for cut in range(1, values):
+            missing -= {frozenset(order[:cut]), frozenset(order[cut:])}
+    return found
+
+
+def _in_orders(column: str, values: int) -> dict[str, Column]:
+    """The category's place in each of the ``orders``; one unseen in training comes last."""
+    places = lambda order: F.array(*[F.lit(float(order.index(v))) for v in range(values)], F.lit(float(values)))
+    return {f"{column}_{i}": places(order)[F.col(column).cast("int")] for i, order in enumerate(orders(values))}
+
+
 def fit(
     examples: DataFrame,
     features: tuple[str, ...],
@@ -68,20 +98,35 @@ def fit(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
+    classes: int = 2,
 ) -> FittedModel:
-    """Fit a forest or a single tree on the train side; keep the assembled test side."""
-    assembled = assemble(examples, features, categories)
-    train = cut_lineage(assembled.filter(F.col("side") == "train"))
+    """Fit a forest or a single tree on the train side; keep the assembled test side.
+
+    With more than two classes MLlib tries every way to part the values of a category that
+    has few, and looks each way up for each row, tree and level. A forest gets such a
+    category as its places in several orders instead: their cuts are the same ways.
+    """
+    max_bins, columns = _max_bins(categories), []
+    for f in features:
+        values = categories.get(f, 0) - 1
+        if kind == "forest" and classes > 2 and 0 < values and 2 * (2**values - 1) <= max_bins:
+            placed = _in_orders(f, values)
+            examples = examples.withColumns(placed)
+            columns += [(f, c) for c in placed]
+        else:
+            columns.append((f, f))
+    assembled = assemble(examples, tuple(c for _, c in columns), categories)
+    train = cut_lineage(assembled.filter(F.col("side") == "train").select("label", "vec"))
     common = dict(
         featuresCol="vec", labelCol="label", maxDepth=max_depth, impurity="gini",
-        maxBins=_max_bins(categories), seed=seed, minInfoGain=MIN_INFO_GAIN,
+        maxBins=max_bins, seed=seed, minInfoGain=MIN_INFO_GAIN,
     )
     if kind == "forest":
         estimator = RandomForestClassifier(numTrees=num_trees, featureSubsetStrategy=FEATURE_SUBSET, **common)
     else:
         estimator = DecisionTreeClassifier(**common)
     model = estimator.fit(train)
-    return FittedModel(model, features, assembled.filter(F.col("side") == "test"))
+    return FittedModel(model, tuple(f for f, _ in columns), assembled.filter(F.col("side") == "test"))
 
 
 def score(fitted: FittedModel, rows: DataFrame | None = None, positive: int = 1) -> DataFrame:
@@ -98,9 +143,11 @@ def binary_predictions(fitted: FittedModel, rows: DataFrame | None = None) -> Da
 
 
 def importances(fitted: FittedModel, names: tuple[str, ...]) -> list[tuple[int, str, float]]:
-    """Importance per feature position (a vector the size of the feature list)."""
-    values = fitted.model.featureImportances.toArray()
-    return [(i, names[i], float(values[i])) for i in range(len(names))]
+    """Importance per feature; that of a feature at several places of the vector is their sum."""
+    total = dict.fromkeys(fitted.features, 0.0)
+    for feature, value in zip(fitted.features, fitted.model.featureImportances.toArray()):
+        total[feature] += float(value)
+    return [(i, name, value) for i, (name, value) in enumerate(zip(names, total.values()))]
 
 
 def tree_nodes(fitted: FittedModel, names: tuple[str, ...], folder: str | None = None) -> DataFrame:

@@ -201,3 +201,36 @@ def test_network_fit_on_many_rows_takes_a_bounded_number_of_passes(spark, many_r
     assert 2 < len(fitted.losses) <= batches.PASSES + 1
     assert fitted.losses[-1] < 0.2 * fitted.losses[0]
     assert fitted.test.where("label = prediction").count() > 0.95 * fitted.test.count()
+
+
+@pytest.mark.parametrize("values", range(2, 8))
+def test_orders_cut_values_every_way(values):
+    from blotter.models.trees import orders
+
+    found = orders(values)
+    assert all(sorted(order) == list(range(values)) for order in found)
+    parts = {frozenset(order[:cut]) for order in found for cut in range(1, values)}
+    every = frozenset(range(values))
+    assert len({frozenset((part, every - part)) for part in parts}) == 2 ** (values - 1) - 1
+
+
+@pytest.fixture(scope="module")
+def few_values_forest(spark):
+    """A forest of single splits on made-up rows: values 0 and 2 of ``few`` mean label 0, the others 1 or seldom 2."""
+    from pyspark.sql import functions as F
+
+    from blotter.models import trees
+
+    few = (F.col("id") % 4).cast("int")
+    label = F.when(few % 2 == 0, 0.0).when(F.col("id") % 40 == 1, 2.0).otherwise(1.0)
+    side = F.when(F.col("id") % 5 == 0, "test").otherwise("train")
+    rows = spark.range(4000).select(few.alias("few"), (F.col("id") % 61).alias("many"), label.alias("label"), side.alias("side"))
+    return trees.fit(rows, ("few", "many"), {"few": 5, "many": 62}, num_trees=3, max_depth=1, classes=3)
+
+
+def test_forest_parts_few_values_without_looking_up_every_way(few_values_forest):
+    # Only the category of many values is left to MLlib as a category.
+    nominal = few_values_forest.test.schema["vec"].metadata["ml_attr"]["attrs"]["nominal"]
+    assert [a["name"] for a in nominal] == ["many"]
+    scored = few_values_forest.model.transform(few_values_forest.test)
+    assert scored.where("(label = 0) != (prediction = 0)").isEmpty()
