@@ -234,3 +234,11 @@ def test_forest_parts_few_values_without_looking_up_every_way(few_values_forest)
     assert [a["name"] for a in nominal] == ["many"]
     scored = few_values_forest.model.transform(few_values_forest.test)
     assert scored.where("(label = 0) != (prediction = 0)").isEmpty()
+
+
+def test_importances_sum_over_the_orders_of_a_category(few_values_forest):
+    from blotter.models import trees
+
+    rows = trees.importances(few_values_forest, ("few", "many"))
+    assert [(i, name) for i, name, _ in rows] == [(0, "few"), (1, "many")]
+    assert math.isclose(sum(value for *_, value in rows), 1.0)
