@@ -122,7 +122,10 @@ def fit(
         maxBins=max_bins, seed=seed, minInfoGain=MIN_INFO_GAIN,
     )
     if kind == "forest":
-        estimator = RandomForestClassifier(numTrees=num_trees, featureSubsetStrategy=FEATURE_SUBSET, **common)
+        # With the node of each row kept from level to level, no row walks down every tree again.
+        estimator = RandomForestClassifier(
+            numTrees=num_trees, featureSubsetStrategy=FEATURE_SUBSET, cacheNodeIds=True, **common
+        )
     else:
         estimator = DecisionTreeClassifier(**common)
     model = estimator.fit(train)

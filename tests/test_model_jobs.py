@@ -242,3 +242,7 @@ def test_importances_sum_over_the_orders_of_a_category(few_values_forest):
     rows = trees.importances(few_values_forest, ("few", "many"))
     assert [(i, name) for i, name, _ in rows] == [(0, "few"), (1, "many")]
     assert math.isclose(sum(value for *_, value in rows), 1.0)
+
+
+def test_forest_keeps_the_node_of_each_row(few_values_forest):
+    assert few_values_forest.model.getCacheNodeIds()
