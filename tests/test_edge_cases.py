@@ -45,6 +45,17 @@ def test_date_parts(spark, date, expected):
     assert tuple(df.select(m, d, y).first()) == expected
 
 
+def test_texts_are_matched_once_for_a_date_part_and_a_location(spark):
+    patterns = lambda column: str(column).upper().count("RLIKE")
+    assert [patterns(part) for part in date_parts("Date")] == [1, 1, 1]
+    assert patterns(valid_location()) == 1
+
+
+def test_any_character_may_part_a_date(spark):
+    df = spark.createDataFrame([("03\n07\n2005",), ("\n03/07/2005",)], "Date string")
+    assert [tuple(r) for r in df.select(*date_parts("Date")).collect()] == [(3, 7, 2005), (None, None, None)]
+
+
 def test_enrich_replaces_year_and_builds_key(spark):
     df = report_rows(spark, [{"Year": "1999"}, {"District": None, "Date": None}])
     out = reports.enrich(df).select("Year", "Month", "Day", "DistrictMonth").collect()
