offence_turning_points: merge extracts without carrying unused columns

Symptom: offence_turning_points shuffled 355 MB for 0.10 GB of reports, though it uses only five columns of each record.
Evidence: 335 MB came from picking the latest row per record. All columns were compared and carried as one struct, which the optimizer cannot prune.
Fix: latest_records takes date, place and offence separately from the descriptive columns, each by source file and table, so unused descriptions are neither read nor shuffled. Rows with the same ID and source file are copies, so other columns no longer decide between them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 517 -> 432 s, shuffle 3.46 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.50 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 470 -> 304 MB; at 6 GB of input CPU 1970 -> 1478 s, shuffle 20.52 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.00 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 506 -> 428 s, shuffle 3.44 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.50 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 304 MB.

@@ -50,21 +50,29 @@ def rejected(reports: DataFrame, min_latitude: float = 40.0) -> DataFrame:
     return reports.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+#: When and where an incident happened and its offence: what jobs on patterns use of a record.
+RECORD_FACTS = ("Date", "District", "Ward", "CommunityArea", "FBICode", "XCoordinate", "YCoordinate", "Latitude", "Longitude")
+
+
 def latest_records(extracts: list[DataFrame]) -> DataFrame:
     """One row per ``ID`` of overlapping extracts, later tables of the list counting as newer.
 
-    The row is that of the greatest ``source_file``, taken whole: its nulls stay. Added are
-    ``first_file``, the number of ``files`` and that of ``report_rows``. The rows of a
-    record are reduced before the shuffle, so often exported records cost no more.
+    The row is that of the greatest ``source_file``, taken whole: its nulls stay. Rows of a
+    table with the same ``ID`` and ``source_file`` are copies. Added are ``first_file``, the
+    number of ``files`` and that of ``report_rows``. The rows of a record are reduced before
+    the shuffle, so often exported records cost no more. Facts and descriptions are taken
+    separately, so jobs that use only the facts neither read nor shuffle the rest.
     """
     numbered = [df.withColumn("__age", F.lit(i)) for i, df in enumerate(extracts)]
     rows = union_by_name(numbered, (*REPORT_COLUMNS, "__age"))
-    newest = F.max(F.struct("source_file", "__age", *[c for c in REPORT_COLUMNS if c not in ("ID", "source_file")]))
+    descriptions = [c for c in REPORT_COLUMNS if c not in ("ID", "source_file", *RECORD_FACTS)]
+    newest = lambda columns: F.max_by(F.struct(*columns), F.struct("source_file", "__age"))
     records = rows.groupBy("ID").agg(
-        newest.alias("r"),
-        F.min("source_file").alias("first_file"),
-        F.size(F.collect_set("source_file")).cast("long").alias("files"),
+        newest(RECORD_FACTS).alias("facts"),
+        newest(descriptions).alias("descriptions"),
+        F.collect_set("source_file").alias("files"),
         F.count("*").alias("report_rows"),
     )
-    own = [F.col("ID") if c == "ID" else F.col(f"r.{c}") for c in REPORT_COLUMNS]
-    return records.select(*own, "first_file", "files", "report_rows")
+    named = records.select("ID", "facts.*", "descriptions.*", F.array_max("files").alias("source_file"), "files", "report_rows")
+    first_file, files = F.array_min("files").alias("first_file"), F.size("files").cast("long").alias("files")
+    return named.select(*REPORT_COLUMNS, first_file, files, "report_rows")

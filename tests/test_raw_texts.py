@@ -6,7 +6,7 @@ import pytest
 from blotter.functions import to_double
 from blotter.operators.reports import latest_records
 from blotter.plans.extracts import network_training_file
-from blotter.plans.reports import ARREST_OFFENCE_RANKING_SQL, arrest_offence_ranking
+from blotter.plans.reports import ARREST_OFFENCE_RANKING_SQL, arrest_offence_ranking, current_incidents
 from blotter.session import build_session
 from blotter.sources.extracts import parse_report_files
 from blotter.sources.training_file import IncompleteOutputError
@@ -66,5 +66,25 @@ def test_latest_record_is_taken_whole(spark):
     assert found == {"1": (None, "b", "a", 2, 4), "2": ("5", "a", "a", 1, 1)}
 
 
+def test_latest_record_of_odd_rows(spark):
+    schema = "ID string, CaseNumber string, District string, Ward string, source_file string"
+    old = [(None, "c", "1", None, "a"), (None, None, "2", "", "b"), ("", "d", None, "7", None), ("", None, None, None, "a"), ("3", "e", "4", "5", None)]
+    new = [(None, "f", None, "9", "b"), ("3", None, "", None, None)]
+    found = latest_records([spark.createDataFrame(rows * 2, schema) for rows in (old, new)])
+    columns = ["ID", "CaseNumber", "District", "Ward", "source_file", "first_file", "files", "report_rows"]
+    assert {tuple(r) for r in found.select(columns).collect()} == {
+        (None, "f", None, "9", "b", "a", 2, 6),
+        ("", None, None, None, "a", "a", 1, 4),
+        ("3", None, "", None, None, None, 0, 4),
+    }
+    assert latest_records([spark.createDataFrame([], schema)]).count() == 0
+
+
+def test_facts_of_latest_records_are_found_without_their_descriptions(spark, sf0001):
+    plan = current_incidents(spark, sf0001).select("ID", "Date", "District")._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Aggregate" in line or "Project" in line]
+    assert scans and not any(c in line for line in scans for c in ("CaseNumber", "Block", "Description", "UpdatedOn"))
+
+
 def test_ranking_by_outcome_matches_sql(spark, odd):
     assert_same_rows(arrest_offence_ranking(spark, odd), ARREST_OFFENCE_RANKING_SQL, odd)
