@@ -61,28 +61,33 @@ def restore_areas(incidents: DataFrame, limit: float = 1320.0) -> DataFrame:
 
     ``incidents`` has one row per ``ID``. Distances are in feet, at most ``limit``; of equally
     near incidents the one with the smallest ID is taken. Incidents in one place are one
-    there, and places are first looked for close by, then in ever larger cells: where many
-    lie together, a near one is found before the many are compared.
+    there. What no incident of the place itself has is first looked for close by, then in ever
+    larger cells: where many places lie together, a near one is found before the many are compared.
     """
     number = lambda c: F.when(to_double(c) > 0, to_double(c))
     rows = cut_lineage(incidents.select("ID", *AREAS, number("XCoordinate").alias("x"), number("YCoordinate").alias("y")))
-    values = F.explode(F.array(*[F.struct(F.lit(c).alias("area"), F.col(c).alias("value")) for c in AREAS]))
-    placed = rows.where("x IS NOT NULL AND y IS NOT NULL").select("ID", "x", "y", values.alias("v")).select("ID", "x", "y", "v.*")
-    place = ["area", "x", "y"]
-    known = cut_lineage(placed.where(~is_missing("value")).groupBy(*place).agg(F.min(F.struct("ID", "value")).alias("from")))
-    left = cut_lineage(placed.where(is_missing("value")).select(*place).distinct())
-    found = None
+    # One row per place, with the first incident that has each area.
+    first = [F.min(F.when(~is_missing(c), F.struct("ID", F.col(c).alias("value")))).alias(c) for c in AREAS]
+    gaps = [F.max(is_missing(c)).alias(f"no_{c}") for c in AREAS]
+    places = cut_lineage(rows.where("x IS NOT NULL AND y IS NOT NULL").groupBy("x", "y").agg(*first, *gaps))
+    wanted = F.array(*[F.when(F.col(f"no_{c}"), F.struct(F.lit(c).alias("area"), F.col(c).alias("from"))) for c in AREAS])
+    asking = places.select("x", "y", F.inline(F.array_compact(wanted)))
+    found = asking.where("from IS NOT NULL").select("area", "x", "y", "from")
+    left = asking.where("from IS NULL").select("area", "x", "y")
+    known = places.select(F.col("x").alias("x2"), F.col("y").alias("y2"), *AREAS).where(F.coalesce(*AREAS).isNotNull())
     for size in (limit / 64, limit / 8, limit):
         cell = lambda c, size=size: F.floor(F.col(c) / size)
         around = lambda c: F.explode(F.sequence(cell(c) - 1, cell(c) + 1)).alias(f"{c}_cell")
         asked = left.select("*", around("x")).select("*", around("y"))
-        near = known.select("area", cell("x").alias("x_cell"), cell("y").alias("y_cell"), F.col("x").alias("x2"), F.col("y").alias("y2"), "from")
         apart = (F.col("x") - F.col("x2")) ** 2 + (F.col("y") - F.col("y2")) ** 2
-        pairs = asked.join(near, ["area", "x_cell", "y_cell"]).withColumn("apart", apart).where(F.col("apart") <= size * size)
-        best = cut_lineage(pairs.groupBy(*place).agg(F.min(F.struct("apart", "from")).alias("nearest")))
-        found = best if found is None else found.unionByName(best)
-        left = cut_lineage(left.join(best, place, "left_anti"))
-    by_place = found.groupBy("x", "y").agg(*[F.max(F.when(F.col("area") == c, F.col("nearest.from"))).alias(f"new_{c}") for c in AREAS])
+        near = (cell("x2") == F.col("x_cell")) & (cell("y2") == F.col("y_cell")) & (apart <= size * size)
+        value = F.coalesce(*[F.when(F.col("area") == c, F.col(c)) for c in AREAS])
+        pairs = known.join(asked, near).select("area", "x", "y", apart.alias("apart"), value.alias("from")).where("from IS NOT NULL")
+        nearest = F.min_by("from", F.struct("apart", "from.ID")).alias("from")
+        best = cut_lineage(pairs.groupBy("area", "x", "y").agg(nearest))
+        found = found.unionByName(best)
+        left = cut_lineage(left.join(best, ["area", "x", "y"], "left_anti"))
+    by_place = found.groupBy("x", "y").agg(*[F.max(F.when(F.col("area") == c, F.col("from"))).alias(f"new_{c}") for c in AREAS])
     # Only rows with a place and a gap are looked up. Both sides grow with the input, so none is broadcast.
     gap = F.col("x").isNotNull() & F.col("y").isNotNull() & (is_missing("District") | is_missing("Ward") | is_missing("CommunityArea"))
     looked_up = rows.where(gap).join(by_place.hint("merge"), ["x", "y"], "left")
