near_repeats: send each map cell to half of its neighbours

Symptom: near_repeats shuffled 347 MB for 0.10 GB of reports, more than half of it to count pairs of nearby incidents.
Evidence: every cell was copied to itself and all eight neighbours, 12 million rows in 192 MB. Each pair of cells that touch therefore met twice.
Fix: cells go to themselves and four neighbours, so two cells that touch meet once. Rows that came from a neighbour look ahead only at the cell's own rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1226 -> 985 s, shuffle 5.57 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.50 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 806 -> 873 MB; at 6 GB of input CPU 5888 -> 3932 s, shuffle 33.12 -> 15.81 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.00 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 1075 -> 1041 s, shuffle 5.55 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.50 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 806 -> 873 MB.

@@ -6,7 +6,7 @@ the number of places, days and values, not with the number of reports.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import grid_cell
@@ -21,32 +21,39 @@ def near_repeats(incidents: DataFrame, weeks: int = 4, cells_per_degree: int = 1
 
     ``incidents`` has ``FBICode``, ``day``, ``lat`` and ``lon``. A pair is near if its map
     cells are equal or touch. ``expected`` is the number of near pairs there would be if
-    places and dates had nothing to do with each other. Every cell looks ahead in time over
-    itself and its neighbours, so no two incidents are ever joined.
+    places and dates had nothing to do with each other. Every cell is sent to itself and to
+    half of its neighbours, so any two cells that touch meet once, and looks ahead in time
+    there. No two incidents are ever joined.
     """
     cell = [grid_cell(F.col(c), cells_per_degree).alias(c) for c in ("lat", "lon")]
     placed = incidents.select("FBICode", F.unix_date("day").alias("day"), *cell)
     counts = cut_lineage(placed.groupBy("FBICode", "lat", "lon", "day").agg(F.count("*").alias("n")))
 
-    def pairs(rows: DataFrame, place: tuple[str, ...], own: Column) -> DataFrame:
-        """Pairs of an own row with any row of its place: all, and those of each week."""
+    def pairs(rows: DataFrame, *place: str) -> DataFrame:
+        """Pairs of a place's own incidents with each other and with its guests: all, and those of each week.
+
+        ``own`` is ``n`` for a place's own rows and 0 for guests, which are no pairs with each other here.
+        """
         here = Window.partitionBy(*place)
-        ahead = lambda first, last: F.coalesce(F.sum("n").over(here.orderBy("day").rangeBetween(first, last)), F.lit(0))
+        is_own = F.col("own") > 0
+        met = lambda window: F.coalesce(F.when(is_own, F.sum("n").over(window)).otherwise(F.sum("own").over(window)), F.lit(0))
+        ahead = lambda first, last: met(here.orderBy("day").rangeBetween(first, last))
         later = [ahead(max(1, 7 * w), 7 * w + 6).alias(f"later_{w}") for w in range(weeks)]
-        seen = rows.select("*", F.sum("n").over(here).alias("all"), ahead(0, 0).alias("same"), *later).where(own)
+        seen = rows.select("n", "FBICode", is_own.cast("int").alias("itself"), met(here).alias("all"), ahead(0, 0).alias("same"), *later)
         # Pairs of one day, and those of any gap, are seen from both sides; no incident pairs with itself.
-        twice = lambda column: F.expr(f"sum(n * (`{column}` - 1)) div 2")
+        twice = lambda column: F.expr(f"sum(n * (`{column}` - itself)) div 2")
         by_week = [F.sum(F.col("n") * F.col(f"later_{w}")) + (twice("same") if w == 0 else 0) for w in range(weeks)]
         return seen.groupBy("FBICode").agg(twice("all").alias("any"), F.array(*by_week).alias("by_week"))
 
-    steps = F.array(*[F.struct(F.lit(i).alias("lat"), F.lit(j).alias("lon")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    steps = F.array(*[F.struct(F.lit(i).alias("lat"), F.lit(j).alias("lon")) for i, j in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))])
+    stays = (F.col("step.lat") == 0) & (F.col("step.lon") == 0)
     around = counts.withColumn("step", F.explode(steps)).select(
         "FBICode", "day", "n", *[(F.col(c) + F.col(f"step.{c}")).alias(c) for c in ("lat", "lon")],
-        ((F.col("step.lat") == 0) & (F.col("step.lon") == 0)).alias("own"),
+        F.when(stays, F.col("n")).otherwise(0).alias("own"),
     )
-    near = pairs(around, ("FBICode", "lat", "lon"), F.col("own"))
-    days = counts.groupBy("FBICode", "day").agg(F.sum("n").alias("n"))
-    every = pairs(days, ("FBICode",), F.lit(True)).select("FBICode", F.col("any").alias("total"), F.col("by_week").alias("all_by_week"))
+    near = pairs(around, "FBICode", "lat", "lon")
+    days = counts.groupBy("FBICode", "day").agg(F.sum("n").alias("n")).withColumn("own", F.col("n"))
+    every = pairs(days, "FBICode").select("FBICode", F.col("any").alias("total"), F.col("by_week").alias("all_by_week"))
     rows = near.join(every, "FBICode").where("total > 0").select(
         "*", F.posexplode(F.arrays_zip("by_week", "all_by_week")).alias("week", "w")
     )

@@ -1,10 +1,13 @@
 """Jobs on patterns and data quality against their SQL statements, on small and dirty tables."""
 
 import random
+import re
+from datetime import date, timedelta
+from itertools import combinations
 
 import pytest
 
-from blotter.operators import repairs
+from blotter.operators import patterns, repairs
 from blotter.plans import patterns as P
 from tests.helpers import assert_same_rows
 
@@ -64,3 +67,32 @@ def test_a_place_is_stored_once_for_all_areas(spark, monkeypatch):
     rows = [(str(i), "1.0", "2.0", "3.0" if i else None, f"{1000 + i}", "1000") for i in range(20)]
     repairs.restore_areas(spark.createDataFrame(rows, INCIDENT))
     assert max(df.count() for df in stored) == len(rows)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_near_repeats_count_every_pair_once(spark, seed):
+    """Made-up incidents, many in one cell or on one day, against a count of all pairs."""
+    draw = random.Random(seed)
+    at = lambda: draw.choice([-2.5, -1.5, -0.5, 0.5, 0.7, 1.5, 6.5])
+    rows = [(draw.choice("aab"), date(2020, 2, 20) + timedelta(draw.choice([0, 0, 1, 6, 7, 13, 14, 20, 27, 28, 90])), at(), at()) for _ in range(120)]
+    rows.append(("alone", date(2020, 1, 1), 0.5, 0.5))
+    expected = {}
+    for code in "ab":
+        pairs = [
+            (abs((x[1] - y[1]).days) // 7 + 1, all(abs(x[i] // 1 - y[i] // 1) <= 1 for i in (2, 3)))
+            for x, y in combinations([r for r in rows if r[0] == code], 2)
+        ]
+        near = [week for week, is_near in pairs if is_near]
+        for week in (1, 2, 3, 4):
+            by_chance = len(near) * sum(w == week for w, _ in pairs) / len(pairs)
+            expected[code, week] = (near.count(week), pytest.approx(by_chance))
+    found = patterns.near_repeats(spark.createDataFrame(rows, "FBICode string, day date, lat double, lon double"), 4, 1).collect()
+    assert {(r.FBICode, r.week): (r.pairs, r.expected) for r in found} == expected
+
+
+def test_cells_are_sent_to_half_of_their_neighbours(spark):
+    rows = [("a", date(2020, 1, 1), 0.5, 0.5)]
+    found = patterns.near_repeats(spark.createDataFrame(rows, "FBICode string, day date, lat double, lon double"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    sent = next(line for line in plan.splitlines() if "Generate explode([[" in line)
+    assert len(re.findall(r"\[-?\d+,-?\d+\]", sent)) == 5
